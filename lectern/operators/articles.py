@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lectern.functions.payload import article_records, is_blank, message_json, starts_array
+from lectern.functions.payload import article_records, is_blank, message_json, starts_array, without_leading_space
 from lectern.schemas import ARTICLE, RAW_TOPIC
 
 FIELDS = ("id", "title", "content")
@@ -47,13 +47,14 @@ def parse_articles(
 
 
 def array_elements(decoded: DataFrame) -> DataFrame:
-    """Messages whose text is a JSON array, with the array's length.
+    """Decoded messages whose text is a JSON array, with the array's length.
 
-    The length counts every element, whatever its type.
+    The length counts every element, whatever its type; text that is not a
+    complete array (truncated, say) is left out.
     """
     arrays = decoded.where(F.col("text").isNotNull() & starts_array("text"))
-    length = F.json_array_length(F.regexp_replace("text", "^[ \\t\\r\\n]+", ""))
-    return arrays.select("partition", "offset", length.alias("elements")).where(F.col("elements").isNotNull())
+    length = F.json_array_length(without_leading_space("text"))
+    return arrays.withColumn("elements", length).where(F.col("elements").isNotNull())
 
 
 def mark_processed(articles: DataFrame) -> DataFrame:
@@ -94,9 +95,9 @@ def document_id(partition="partition", offset="offset", pos="pos", topic: str =
     return F.concat_ws(":", F.lit(topic), F.col(partition).cast("string"), F.col(offset).cast("string"), F.col(pos).cast("string"))
 
 
-def to_documents(processed: DataFrame) -> DataFrame:
+def to_documents(processed: DataFrame, *extra) -> DataFrame:
     """Store documents of processed records, one per row, repeated ids kept."""
-    return processed.select(document_id().alias("_id"), *FIELDS, "processed")
+    return processed.select(document_id().alias("_id"), *FIELDS, "processed", *extra)
 
 
 def to_messages(processed: DataFrame) -> DataFrame:

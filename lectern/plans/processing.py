@@ -86,10 +86,14 @@ def deliver(
 ) -> None:
     """Write one batch of decoded messages to every sink.
 
-    The topic is written before the store. With ``batch`` set, each sink
-    replaces that batch's earlier output, so a replay after a crash between
-    the sinks leaves every row once in each.
+    The decoded messages and their parsed records are persisted for the
+    duration, so rejects and records come from one read of the input and
+    each record is parsed once for all sinks. The topic is written before
+    the store. With ``batch`` set, each sink replaces that batch's earlier
+    output, so a replay after a crash between the sinks leaves every row
+    once in each.
     """
+    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     processed = processed_records(decoded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.rejects.write(unreadable_messages(decoded), batch)
@@ -101,15 +105,12 @@ def deliver(
             preview(processed, preview_rows)
     finally:
         processed.unpersist()
+        decoded.unpersist()
 
 
 def run_processing(feed: DataFrame, sinks: Sinks, preview_rows: int = PREVIEW_ROWS) -> None:
     """Batch run of the processing job over a raw feed (a backfill or replay)."""
-    decoded = decode_payloads(distinct_messages(feed)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        deliver(decoded, sinks, preview_rows=preview_rows)
-    finally:
-        decoded.unpersist()
+    deliver(decode_payloads(distinct_messages(feed)), sinks, preview_rows=preview_rows)
 
 
 def process_articles(spark: SparkSession, root: str) -> DataFrame:
