@@ -96,3 +96,38 @@ def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> D
 def backfill_time_range(spark: SparkSession, root: str, start=BACKFILL_FROM, end=BACKFILL_TO) -> DataFrame:
     """Reprocess the messages appended in a time range and replace that range's results."""
     return backfill(spark, read_feed(spark, root), run_folder(spark, "backfill"), start, end)
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names; tests compare the jobs above with them.
+
+_GROUP_POSITIONS = """
+WITH b AS (
+  SELECT "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
+  FROM article_feed GROUP BY "partition"
+), g AS (
+  SELECT DISTINCT group_id FROM group_offsets
+), c AS (
+  SELECT group_id, "partition", "offset" AS committed, committed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY group_id, "partition"
+                                 ORDER BY committed_at DESC, "offset" DESC) AS rn
+    FROM group_offsets
+  ) WHERE rn = 1
+), p AS (
+  SELECT g.group_id, b."partition", c.committed, c.committed_at, b.first_offset, b.end_offset
+  FROM g CROSS JOIN b
+  LEFT JOIN c ON c.group_id = g.group_id AND c."partition" = b."partition"
+)
+"""
+
+RESUME_POSITIONS_SQL = _GROUP_POSITIONS + """
+SELECT group_id, "partition", committed, first_offset, end_offset,
+       CASE WHEN committed BETWEEN first_offset AND end_offset THEN committed ELSE first_offset END AS start_offset
+FROM p
+"""
+
+GROUP_LAG_SQL = _GROUP_POSITIONS + """
+SELECT group_id, "partition", committed, committed_at, end_offset,
+       CASE WHEN committed IS NULL OR committed = -1 THEN NULL ELSE end_offset - committed END AS lag
+FROM p
+"""

@@ -76,3 +76,27 @@ def publish_random_articles(
     articles = ops.generate(spark, read_phrases(spark, root), n, seed)
     publish(ops.raw_messages(articles, F.lit(at)), topic, "row")
     return published(spark, topic, "row")
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names; tests compare the jobs above with them.
+
+STAMP_TEXT_SQL = """
+WITH t AS (
+  SELECT outbox_id, strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S') AS whole,
+         ((epoch_us(created_at) % 1000000) + 1000000) % 1000000 AS micros
+  FROM article_outbox
+)
+SELECT outbox_id,
+       CASE WHEN micros = 0 THEN whole ELSE whole || '.' || lpad(CAST(micros AS VARCHAR), 6, '0') END AS stamp
+FROM t
+"""
+
+DUPLICATE_SUBMISSIONS_SQL = """
+WITH r AS (
+  SELECT outbox_id, min(outbox_id) OVER (PARTITION BY id, title, content) AS first_outbox_id
+  FROM article_outbox
+  WHERE id IS NOT NULL AND title IS NOT NULL AND content IS NOT NULL
+)
+SELECT outbox_id, first_outbox_id FROM r WHERE outbox_id <> first_outbox_id
+"""
