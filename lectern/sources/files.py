@@ -18,3 +18,42 @@ def folder_has_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (overwriting it) on the cluster's file system."""
+    hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The small text files directly in ``folder``, by name."""
+    hpath, fs = _fs(spark, folder)
+    if not fs.exists(hpath):
+        return {}
+    jvm = spark.sparkContext._jvm
+    out = {}
+    for status in fs.listStatus(hpath):
+        if status.isFile():
+            stream = fs.open(status.getPath())
+            try:
+                reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                lines = []
+                line = reader.readLine()
+                while line is not None:
+                    lines.append(line)
+                    line = reader.readLine()
+            finally:
+                stream.close()
+            out[status.getPath().getName()] = "\n".join(lines)
+    return out

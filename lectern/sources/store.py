@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lectern import schemas
+from lectern.sources.files import folder_has_files
 
 
 @dataclass
@@ -29,6 +31,8 @@ class FileStore:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not folder_has_files(spark, self.path):
+            return spark.createDataFrame([], schemas.DOCUMENT)
         return spark.read.schema(schemas.DOCUMENT).option("recursiveFileLookup", "true").parquet(self.path)
 
 
@@ -70,7 +74,7 @@ class FileTable:
     """An append-only Parquet table, such as a rejects or retry table."""
 
     path: str
-    schema: object = None
+    schema: T.StructType | str | None = None
 
     def write(self, rows: DataFrame, batch: str | None = None) -> None:
         if batch is None:
@@ -79,6 +83,8 @@ class FileTable:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self.schema is not None and not folder_has_files(spark, self.path):
+            return spark.createDataFrame([], self.schema)
         reader = spark.read.option("recursiveFileLookup", "true")
         if self.schema is not None:
             reader = reader.schema(self.schema)

@@ -9,6 +9,8 @@ record it came from (``ARTICLES:<partition>:<offset>:<pos>``).
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -18,6 +20,7 @@ from pyspark.sql import types as T
 
 from lectern import schemas
 from lectern.functions.placement import crc32_partition
+from lectern.sources.files import folder_has_files, read_texts, write_text
 
 SOURCE_HEADER = "source"
 
@@ -48,7 +51,16 @@ class FileTopic:
     topic: str
     partitions: int = 6
 
-    def envelopes(self, messages: DataFrame) -> DataFrame:
+    def _ledger(self) -> str:
+        return f"{self.path}/_offsets"
+
+    def _base(self, spark: SparkSession, name: str) -> int:
+        entries = {k: json.loads(v) for k, v in read_texts(spark, self._ledger()).items()}
+        if name in entries:
+            return entries[name]["base"]
+        return max((e["end"] for e in entries.values()), default=0)
+
+    def envelopes(self, messages: DataFrame, base: int = 0) -> DataFrame:
         """Turn ``key``/``value`` (text or bytes) and optional ``headers`` into envelope rows."""
         headers = F.col("headers") if "headers" in messages.columns else F.lit(None).cast(schemas.HEADERS)
         key = F.col("key").cast("binary")
@@ -57,20 +69,25 @@ class FileTopic:
             F.col("value").cast("binary").alias("value"),
             F.lit(self.topic).alias("topic"),
             F.when(key.isNull(), F.lit(0)).otherwise(crc32_partition(key, self.partitions)).alias("partition"),
-            F.monotonically_increasing_id().alias("offset"),
+            (F.lit(base) + F.monotonically_increasing_id()).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(1).alias("timestampType"),
             headers.alias("headers"),
         )
 
     def write(self, messages: DataFrame, batch: str | None = None) -> None:
-        rows = self.envelopes(messages)
-        if batch is None:
-            rows.write.mode("append").parquet(f"{self.path}/append")
-        else:
-            rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch}")
+        spark = messages.sparkSession
+        name = f"batch-{batch}" if batch is not None else f"append-{uuid.uuid4().hex}"
+        base = self._base(spark, name)
+        target = f"{self.path}/{name}"
+        self.envelopes(messages, base).write.mode("overwrite").parquet(target)
+        written = spark.read.parquet(target).agg(F.max("offset")).first()[0]
+        end = base if written is None else written + 1
+        write_text(spark, f"{self._ledger()}/{name}", json.dumps({"base": base, "end": end}))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if not folder_has_files(spark, self.path):
+            return spark.createDataFrame([], TOPIC_FOLDER_SCHEMA)
         return (
             spark.read.schema(TOPIC_FOLDER_SCHEMA)
             .option("recursiveFileLookup", "true")

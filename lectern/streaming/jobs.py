@@ -211,7 +211,9 @@ def fan_out_processed_articles(
     return sink_copies(spark, sinks)
 
 
-def optional_store_delivery(spark: SparkSession, root: str, store, folder: str | None = None) -> DataFrame:
+def optional_store_delivery(
+    spark: SparkSession, root: str, store, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Stream with a store that may fail: the topic stays complete, failed documents go to a retry table.
 
     Returns the retry table.
@@ -221,7 +223,12 @@ def optional_store_delivery(spark: SparkSession, root: str, store, folder: str |
     sinks.store = store
     retry = FileTable(f"{folder}/retry", schemas.DOCUMENT)
     start_processing(
-        spark, feed_stream(spark, root), sinks, f"{folder}/checkpoint", "optional_store", retry=retry
+        spark,
+        feed_stream(spark, root, max_files_per_trigger),
+        sinks,
+        f"{folder}/checkpoint",
+        "optional_store",
+        retry=retry,
     ).awaitTermination()
     return retry.read(spark)
 
