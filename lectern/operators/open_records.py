@@ -61,7 +61,12 @@ def field_profile(opened: DataFrame) -> DataFrame:
 
 
 def with_event_time(decoded: DataFrame) -> DataFrame:
-    """Add ``event_time``: the producer's time stamp of accepted objects, else null."""
-    stamp = F.try_variant_get(open_value("text"), "$.timestamp", "variant")
-    accepted = F.col("text").isNotNull() & open_object("text").isNotNull()
-    return decoded.withColumn("event_time", F.when(accepted, event_time(stamp)))
+    """Add ``event_time``: the producer's time stamp of accepted objects, else null.
+
+    The text is parsed once; a value that parsed and whose text opens with
+    ``{`` is an object.
+    """
+    parsed = decoded.withColumn("_open", F.when(F.col("text").isNotNull(), open_value("text")))
+    accepted = F.col("_open").isNotNull() & F.col("text").rlike("^[ \\t\\r\\n]*\\{")
+    stamp = F.try_variant_get(F.col("_open"), "$.timestamp", "variant")
+    return parsed.withColumn("event_time", F.when(accepted, event_time(stamp))).drop("_open")
