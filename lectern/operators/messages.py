@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
@@ -11,14 +11,18 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset).
-
-    A dump copied more than once holds identical rows for one message. The
-    shuffle is hashed on the full position, so a hot key or a hot topic
-    partition still spreads evenly. Project the needed columns first: the
-    rewrite to an aggregate prunes the ones not used.
+    """One row per (topic, partition, offset), for batch frames.
+
+    A dump copied more than once holds identical rows for one message, so
+    any copy may be kept. The plan is one shuffle hashed on the full
+    position (a hot key or a hot topic partition still spreads evenly) and
+    a sort within each reducer; unlike an aggregate keeping ``first`` of
+    binary columns, it needs no map-side sort that copies would rarely
+    repay. Unused columns are pruned below the shuffle.
     """
-    return feed.dropDuplicates(MESSAGE_ID)
+    w = Window.partitionBy(*MESSAGE_ID).orderBy(*MESSAGE_ID)
+    first = F.lag(F.lit(1)).over(w).isNull()
+    return feed.withColumn("_first", first).where(F.col("_first")).drop("_first")
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

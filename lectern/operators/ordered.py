@@ -11,6 +11,7 @@ chunk of any group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,18 @@ DEFAULT_OFFSET_CHUNK = 1 << 20
 DEFAULT_TIME_CHUNK_MICROS = 3_600_000_000 * 24
 
 
+def _join_chunks(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join per-chunk values back to the rows of their chunk.
+
+    The keys are matched null-safely under other names, so the optimizer
+    infers no extra filter on one side and both sides keep the same plan
+    below the shared shuffle, which lets Spark reuse it.
+    """
+    renamed = carried.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], *[c for c in carried.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [local[k].eqNullSafe(renamed[f"_key{i}"]) for i, k in enumerate(keys)])
+    return local.join(renamed, cond, "left").drop(*[f"_key{i}" for i in range(len(keys))])
+
+
 def offset_chunk(order: Column, size: int = DEFAULT_OFFSET_CHUNK) -> Column:
     """Chunk number of an integer ordering value."""
     return F.floor(order / F.lit(size)).cast("long")
@@ -35,17 +48,23 @@ def running_max_before(
     """Add ``out``: the largest ``value`` among rows earlier in ``order`` within the group.
 
     Rows are ordered by ``order`` (unique within a group); ``chunk`` must
-    not decrease along that order.
+    not decrease along that order. One shuffle by (group, chunk) feeds both
+    the in-chunk window and the per-chunk maxima.
     """
     g = list(groups)
-    with_chunk = df.withColumn("_chunk", chunk)
-    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_chunk.withColumn("_local_max", F.max(value).over(in_chunk))
-    per_chunk = with_chunk.groupBy(*g, "_chunk").agg(F.max(value).alias("_chunk_max"))
+    in_chunk = Window.partitionBy(*g, "_chunk").orderBy(*order)
+    local = (
+        df.withColumn("_chunk", chunk)
+        .withColumn("_local_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_chunk_max", F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    per_chunk = local.groupBy(*g, "_chunk").agg(F.max("_chunk_max").alias("_chunk_max"))
     earlier = Window.partitionBy(*g).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_chunk.withColumn("_carried", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
-    joined = local.join(carried, [*g, "_chunk"], "left")
-    return joined.withColumn(out, F.greatest("_local_max", "_carried")).drop("_chunk", "_local_max", "_carried")
+    carried = per_chunk.select(*g, "_chunk", F.max("_chunk_max").over(earlier).alias("_carried"))
+    joined = _join_chunks(local, carried, [*g, "_chunk"])
+    return joined.withColumn(out, F.greatest("_local_max", "_carried")).drop(
+        "_chunk", "_local_max", "_chunk_max", "_carried"
+    )
 
 
 def number_and_next(
@@ -53,25 +72,31 @@ def number_and_next(
 ) -> DataFrame:
     """Add ``number`` (1-based position in ``order`` within the group) and
     ``following`` (``value`` of the next row in that order, null for the last).
+
+    One shuffle by (group, chunk) feeds the in-chunk window and the
+    per-chunk counts and first rows.
     """
     g = list(groups)
-    with_chunk = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*g, "_chunk").orderBy(*order)
-    local = with_chunk.withColumn("_rn", F.row_number().over(w)).withColumn("_next", F.lead(value).over(w))
-    first_of_chunk = F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
-    per_chunk = with_chunk.groupBy(*g, "_chunk").agg(F.count(F.lit(1)).alias("_n"), first_of_chunk.alias("_first"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = (
+        df.withColumn("_chunk", chunk)
+        .withColumn("_rn", F.row_number().over(w))
+        .withColumn("_next", F.lead(value).over(w))
+        .withColumn("_n", F.count(F.lit(1)).over(whole))
+        .withColumn("_first", F.first(F.col(value)).over(whole))
+    )
+    per_chunk = local.where(F.col("_rn") == 1).select(*g, "_chunk", "_n", "_first")
     by_chunk = Window.partitionBy(*g).orderBy("_chunk")
     carried = per_chunk.select(
         *g,
         "_chunk",
-        F.coalesce(
-            F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_before"),
-        F.lead(F.col("_first")["_v"]).over(by_chunk).alias("_next_chunk_first"),
+        F.coalesce(F.sum("_n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.lead("_first").over(by_chunk).alias("_next_chunk_first"),
     )
-    joined = local.join(carried, [*g, "_chunk"], "left")
+    joined = _join_chunks(local.drop("_n", "_first"), carried, [*g, "_chunk"])
     return joined.select(
-        *[c for c in df.columns],
+        *df.columns,
         (F.col("_before") + F.col("_rn")).alias(number),
         F.coalesce(F.col("_next"), F.col("_next_chunk_first")).alias(following),
     )
