@@ -30,16 +30,18 @@ def parse_articles(
     true. ``carry`` names input columns to keep in front.
     """
     names = [f.name for f in schema.fields]
-    readable = decoded.where(F.col("text").isNotNull())
+    text = F.col("text")
     blank = is_blank("text")
-    parsed = readable.withColumn("_records", F.when(~blank, article_records("text", schema)))
+    parsed = decoded.withColumn("_records", F.when(text.isNotNull() & ~blank, article_records("text", schema)))
     null_record = F.array(F.lit(None).cast(schema))
+    # Unreadable or blank text gives no rows; this is part of the generator
+    # rather than a filter, so the text is decoded once per message.
     records = (
-        F.when(blank, F.array().cast(T.ArrayType(schema)))
+        F.when(text.isNull() | blank, F.array().cast(T.ArrayType(schema)))
         .when(F.col("_records").isNull(), null_record)
         .otherwise(F.col("_records"))
     )
-    malformed = (~blank & F.col("_records").isNull()).alias("malformed")
+    malformed = (text.isNotNull() & ~blank & F.col("_records").isNull()).alias("malformed")
     exploded = parsed.select(*carry, malformed, F.posexplode(records).alias("pos", "_record"))
     return exploded.select(
         *carry, "pos", *[F.col("_record")[n].alias(n) for n in names], "malformed"
