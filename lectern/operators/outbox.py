@@ -68,7 +68,22 @@ def draw(seed: int, field: str, row: Column, n: int) -> Column:
 
 
 def generate(spark, phrases: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` random articles (row 1 to n): id article-1..10, title and content from the pools.
+    """``n`` random articles (row 1 to n): id article-1..10, title and content from the pools."""
+    return draw_articles(spark.range(1, n + 1).select(F.col("id").alias("row")), phrases, seed)
+
+
+def generate_stream(spark, phrases: DataFrame, rows_per_batch: int, seed: int) -> DataFrame:
+    """An endless stream of random articles, ``rows_per_batch`` per micro-batch.
+
+    Rows are numbered from 1 by the rate source, so the same row number
+    draws the same article as in ``generate``.
+    """
+    rate = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", str(rows_per_batch)).load()
+    return draw_articles(rate.select((F.col("value") + 1).alias("row")), phrases, seed)
+
+
+def draw_articles(rows: DataFrame, phrases: DataFrame, seed: int) -> DataFrame:
+    """Draw an article for each ``row`` number.
 
     The phrase pools are cut to their draw positions 1..10 and one phrase
     per position, so the broadcast side holds at most 20 rows.
@@ -82,7 +97,6 @@ def generate(spark, phrases: DataFrame, n: int, seed: int) -> DataFrame:
     contents = F.broadcast(
         pools.where(F.col("pool") == "content").select(F.col("pos").alias("_c"), F.col("phrase").alias("content"))
     )
-    rows = spark.range(1, n + 1).select(F.col("id").alias("row"))
     drawn = rows.select(
         "row",
         F.concat(F.lit("article-"), draw(seed, "id", F.col("row"), ID_COUNT).cast("string")).alias("id"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
+from lectern.functions.payload import MALFORMED, article_records, is_blank
 from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
 from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
 from lectern.session import configure, run_folder
@@ -26,9 +27,25 @@ from lectern.sources.topics import FileTopic, header_value, source_header
 PREVIEW_ROWS = 20
 
 
-def processed_records(decoded: DataFrame, carry=("partition", "offset")) -> DataFrame:
-    """Parsed and flagged article records of decoded messages."""
-    return mark_processed(parse_articles(decoded, carry=carry))
+def processed_records(decoded: DataFrame, carry=("partition", "offset"), on_malformed: str = "keep") -> DataFrame:
+    """Parsed and flagged article records of decoded messages.
+
+    ``on_malformed="keep"`` publishes unparseable text as one empty record
+    (flagged ``malformed``); ``"reject"`` leaves it out, for jobs that send
+    it to the rejects table instead (see ``malformed_rejects``).
+    """
+    records = parse_articles(decoded, carry=carry)
+    if on_malformed == "reject":
+        records = records.where(~F.col("malformed"))
+    elif on_malformed != "keep":
+        raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
+    return mark_processed(records)
+
+
+def malformed_rejects(decoded: DataFrame) -> DataFrame:
+    """Readable messages whose text parses as no article, as rejects with reason ``malformed``."""
+    bad = F.col("text").isNotNull() & ~is_blank("text") & article_records("text").isNull()
+    return decoded.where(bad).select("topic", "partition", "offset", "value", F.lit(MALFORMED).alias("error"))
 
 
 def processed_messages(feed: DataFrame) -> DataFrame:
@@ -83,6 +100,7 @@ def deliver(
     batch: str | None = None,
     between_sinks: Callable[[], None] | None = None,
     preview_rows: int = PREVIEW_ROWS,
+    on_malformed: str = "keep",
 ) -> None:
     """Write one batch of decoded messages to every sink.
 
@@ -94,9 +112,12 @@ def deliver(
     once in each.
     """
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    processed = processed_records(decoded).persist(StorageLevel.MEMORY_AND_DISK)
+    processed = processed_records(decoded, on_malformed=on_malformed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.rejects.write(unreadable_messages(decoded), batch)
+        rejects = unreadable_messages(decoded)
+        if on_malformed == "reject":
+            rejects = rejects.unionByName(malformed_rejects(decoded))
+        sinks.rejects.write(rejects, batch)
         sinks.topic.write(topic_messages(processed), batch)
         if between_sinks is not None:
             between_sinks()
@@ -108,9 +129,11 @@ def deliver(
         decoded.unpersist()
 
 
-def run_processing(feed: DataFrame, sinks: Sinks, preview_rows: int = PREVIEW_ROWS) -> None:
+def run_processing(
+    feed: DataFrame, sinks: Sinks, preview_rows: int = PREVIEW_ROWS, on_malformed: str = "keep"
+) -> None:
     """Batch run of the processing job over a raw feed (a backfill or replay)."""
-    deliver(decode_payloads(distinct_messages(feed)), sinks, preview_rows=preview_rows)
+    deliver(decode_payloads(distinct_messages(feed)), sinks, preview_rows=preview_rows, on_malformed=on_malformed)
 
 
 def process_articles(spark: SparkSession, root: str) -> DataFrame:

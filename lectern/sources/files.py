@@ -57,3 +57,13 @@ def read_texts(spark: SparkSession, folder: str) -> dict[str, str]:
                 stream.close()
             out[status.getPath().getName()] = "\n".join(lines)
     return out
+
+
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly in ``path`` whose names start with ``prefix``."""
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith(prefix)
+    )

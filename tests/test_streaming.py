@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lectern import schemas
-from lectern.plans import audit, outbox, processing
+from lectern.plans import articles, audit, outbox, processing
 from lectern.plans.processing import file_sinks, published_records
 from lectern.sources.store import FileStore, FileTable
 from lectern.streaming import jobs
@@ -146,3 +146,53 @@ def test_envelopes_read_back_with_declared_schema(spark, stream_root, tmp_path):
     back = spark.read.schema(schemas.ENVELOPE).option("recursiveFileLookup", "true").parquet(sinks.topic.path)
     assert back.where("topic <> 'ARTICLES_PROCESSED'").count() == 0
     assert back.groupBy("partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_retry_delivers_each_failed_batch_once(spark, stream_root, tmp_path, batch_result):
+    from lectern.streaming.retry import retry_store_delivery
+
+    folder = tmp_path / "out"
+    flaky = FlakyStore(str(folder / "store"))
+    jobs.optional_store_delivery(spark, str(stream_root), flaky, str(folder), max_files_per_trigger=1)
+    retry = FileTable(str(folder / "retry"), schemas.DOCUMENT)
+    store = FileStore(str(folder / "store"))
+    assert retry_store_delivery(spark, retry, store)
+    assert retry_store_delivery(spark, retry, store) == []
+    ids = [r._id for r in store.read(spark).collect()]
+    assert len(ids) == len(set(ids)) == sum(batch_result.values())
+
+
+def test_rejecting_malformed_text(spark, tmp_path, data_dir):
+    from lectern.operators.messages import decode_payloads, distinct_messages
+    from lectern.plans.processing import deliver
+    from lectern.sources.tables import read_feed
+
+    sinks = file_sinks(str(tmp_path / "out"))
+    deliver(decode_payloads(distinct_messages(read_feed(spark, f"{data_dir}/sf0.01"))), sinks, preview_rows=0, on_malformed="reject")
+    rejects = Counter(r.error for r in sinks.rejects.read(spark).collect())
+    published = {(r.partition, r.offset) for r in published_records(sinks.topic.read(spark)).collect()}
+    malformed = {(r.partition, r.offset) for r in articles.malformed_messages(spark, f"{data_dir}/sf0.01").collect()}
+    unreadable = articles.quarantine_unreadable_messages(spark, f"{data_dir}/sf0.01").count()
+    assert rejects == Counter({"malformed": len(malformed), **Counter(r.error for r in sinks.rejects.read(spark).where("error <> 'malformed'").collect())})
+    assert rejects["malformed"] > 0 and sum(rejects.values()) == len(malformed) + unreadable
+    assert not published & malformed
+
+
+def test_generated_stream_matches_batch(spark, data_dir, tmp_path):
+    from lectern.operators import outbox as outbox_ops
+    from lectern.sources.tables import read_phrases
+
+    phrases = read_phrases(spark, f"{data_dir}/sf0.01")
+    stream = outbox_ops.generate_stream(spark, phrases, 500, 42)
+    q = (
+        stream.writeStream.format("parquet")
+        .option("path", str(tmp_path / "gen"))
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination(120)
+    q.stop()
+    got = rows_of(spark.read.parquet(str(tmp_path / "gen")).select("row", "id", "title", "content"))
+    assert sum(got.values()) == 500
+    assert got == rows_of(outbox_ops.generate(spark, phrases, 500, 42))
