@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.operators import offsets
-from lectern.operators.messages import decode_payloads, distinct_messages
 from lectern.plans.articles import messages
-from lectern.plans.processing import deliver, file_sinks, published_records
+from lectern.plans.processing import file_sinks, published_records, run_processing
 from lectern.session import run_folder
 from lectern.sources.tables import read_feed, read_group_offsets
 
@@ -64,9 +63,9 @@ def resume_article_processing(spark: SparkSession, root: str, group_id: str = PR
     pending = feed.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start_offset"))
     folder = run_folder(spark, "resume")
     sinks = file_sinks(folder)
-    decoded = decode_payloads(distinct_messages(pending.select(*schemas.ENVELOPE.fieldNames())))
-    deliver(decoded, sinks)
-    commits = offsets.next_commits(decoded.select("partition", "offset"), group_id).select(
+    run_processing(pending.select(*schemas.ENVELOPE.fieldNames()), sinks)
+    # Copies share a position, so the largest offset needs no de-duplication.
+    commits = offsets.next_commits(pending.select("partition", "offset"), group_id).select(
         "group_id",
         F.lit(schemas.RAW_TOPIC).alias("topic"),
         "partition",
@@ -88,8 +87,7 @@ def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> D
     in_range = feed.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
     tag = f"{start:%Y%m%dT%H%M%S%f}-{end:%Y%m%dT%H%M%S%f}"
     sinks = file_sinks(folder)
-    decoded = decode_payloads(distinct_messages(in_range))
-    deliver(decoded, sinks, batch=f"range-{tag}")
+    run_processing(in_range, sinks, batch=f"range-{tag}")
     return published_records(sinks.topic.read(spark))
 
 

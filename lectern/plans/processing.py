@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
-from lectern.functions.payload import MALFORMED, article_records, is_blank
+from lectern.functions.payload import MALFORMED, article_records, decoded_text, is_blank
 from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
 from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
-from lectern.session import configure, run_folder
+from lectern.session import configure, run_folder, shared_root
 from lectern.sources.store import FileStore, FileTable
 from lectern.sources.tables import read_feed
 from lectern.sources.topics import FileTopic, header_value, source_header
@@ -130,10 +130,44 @@ def deliver(
 
 
 def run_processing(
-    feed: DataFrame, sinks: Sinks, preview_rows: int = PREVIEW_ROWS, on_malformed: str = "keep"
+    feed: DataFrame,
+    sinks: Sinks,
+    preview_rows: int = PREVIEW_ROWS,
+    on_malformed: str = "keep",
+    batch: str | None = None,
 ) -> None:
-    """Batch run of the processing job over a raw feed (a backfill or replay)."""
-    deliver(decode_payloads(distinct_messages(feed)), sinks, preview_rows=preview_rows, on_malformed=on_malformed)
+    """Batch run of the processing job over a raw feed (a backfill or replay).
+
+    Rejects come from their own pass, filtered before the de-duplication
+    shuffle, so only rejected messages are shuffled for them. The parsed
+    records are checkpointed to the shared checkpoint folder: each record
+    is parsed once for all sinks, and a lost executor costs a re-read of
+    the checkpoint rather than a rerun of the shuffle.
+    """
+    shared_root(feed.sparkSession)
+    unreadable = feed.where(F.col("value").isNull() | decoded_text("value").isNull())
+    rejects = unreadable_messages(decode_payloads(distinct_messages(unreadable)))
+    decoded = decode_payloads(distinct_messages(feed))
+    records = parse_articles(decoded, carry=("topic", "partition", "offset", "value"))
+    kept = records.select(
+        *[c for c in records.columns if c != "value"],
+        F.when(F.col("malformed"), F.col("value")).alias("_malformed_value"),
+    )
+    processed = mark_processed(kept).checkpoint(eager=True)
+    if on_malformed == "reject":
+        rejects = rejects.unionByName(
+            processed.where(F.col("malformed")).select(
+                "topic", "partition", "offset", F.col("_malformed_value").alias("value"), F.lit(MALFORMED).alias("error")
+            )
+        )
+        processed = processed.where(~F.col("malformed"))
+    elif on_malformed != "keep":
+        raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
+    sinks.rejects.write(rejects, batch)
+    sinks.topic.write(topic_messages(processed), batch)
+    sinks.store.write(to_documents(processed), batch)
+    if preview_rows:
+        preview(processed.drop("_malformed_value", "topic"), preview_rows)
 
 
 def process_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lectern.plans import articles, audit, topic_reports, versions
-from tests.reference import UTC, load, text_field
+from tests.reference import UTC, first_value, load, text_field
 
 
 def utc(ts):
@@ -211,3 +211,99 @@ def test_key_payload_mismatch(spark, feed):
             want.add((m.partition, m.offset, pos))
     got = {(r.partition, r.offset, r.pos) for r in articles.key_payload_mismatch(spark, root).collect()}
     assert got == want
+
+
+def json_kind(v):
+    if isinstance(v, bool):
+        return "booleans"
+    if isinstance(v, str):
+        return "strings"
+    if v is None:
+        return "nulls"
+    if isinstance(v, dict):
+        return "objects"
+    if isinstance(v, list):
+        return "arrays"
+    return "numbers"
+
+
+def test_open_field_profile(spark, feed):
+    root, msgs = feed
+    want = {}
+    for m in msgs.values():
+        if m.obj is None:
+            continue
+        for name, value in m.obj.items():
+            row = want.setdefault(name, Counter())
+            row["messages"] += 1
+            row[json_kind(value)] += 1
+            first = row.get("first_seen")
+            row["first_seen"] = m.timestamp if first is None else min(first, m.timestamp)
+    kinds = ["messages", "strings", "numbers", "booleans", "nulls", "objects", "arrays"]
+    got = {r.field: r for r in audit.open_field_profile(spark, root).collect()}
+    assert set(got) == set(want)
+    for name, row in want.items():
+        assert [getattr(got[name], k) for k in kinds] == [row[k] for k in kinds]
+        assert utc(got[name].first_seen) == row["first_seen"]
+
+
+def test_audit_and_rejects_cover_every_message(spark, feed):
+    root, msgs = feed
+    accepted = {(r.partition, r.offset) for r in audit.audit_articles(spark, root).collect()}
+    rejected = {(r.partition, r.offset): r.error for r in audit.audit_rejects(spark, root).collect()}
+    assert not accepted & set(rejected)
+    assert accepted | set(rejected) == set(msgs)
+    assert accepted == {k for k, m in msgs.items() if m.obj is not None}
+    for k, err in rejected.items():
+        m = msgs[k]
+        assert err == ("tombstone" if m.value is None else "bad_utf8" if m.text is None else "malformed")
+
+
+def test_arrays_malformed_and_required_fields(spark, feed):
+    root, msgs = feed
+    arrays, malformed, missing, per_partition = {}, set(), {}, defaultdict(Counter)
+    for m in msgs.values():
+        if m.text is None:
+            continue
+        stripped = m.text.lstrip(" \t\r\n")
+        if m.records and m.records[0][3]:
+            malformed.add((m.partition, m.offset))
+        if stripped.startswith("["):
+            ok, val = first_value(m.text if '"' in m.text or "'" not in m.text else m.text.replace("'", '"'))
+            if ok and isinstance(val, list):
+                for pos, rec in enumerate(m.records):
+                    arrays[(m.partition, m.offset, pos)] = (*map(text_field, rec[:3]), len(val))
+        for pos, (i, t, c, bad) in enumerate(m.records):
+            names = [n for n, v in zip(("id", "title", "content"), (i, t, c)) if v is None]
+            if names:
+                missing[(m.partition, m.offset, pos)] = names
+            p = per_partition[m.partition]
+            p["rows"] += 1
+            p["null_id"] += i is None
+            p["null_title"] += t is None
+            p["null_content"] += c is None
+            p["malformed"] += bad
+    got_arrays = {
+        (r.partition, r.offset, r.pos): (r.id, r.title, r.content, r.elements)
+        for r in articles.expand_article_arrays(spark, root).collect()
+    }
+    assert got_arrays == arrays
+    assert {(r.partition, r.offset) for r in articles.malformed_messages(spark, root).collect()} == malformed
+    got_missing = {(r.partition, r.offset, r.pos): r.missing for r in articles.check_required_fields(spark, root).collect()}
+    assert got_missing == missing
+    got_counts = {r.partition: r.asDict() for r in articles.missing_field_counts(spark, root).collect()}
+    assert set(got_counts) == set(per_partition)
+    for p, c in per_partition.items():
+        assert {k: got_counts[p][k] for k in c} == dict(c)
+
+
+def test_written_topic_reads_back(spark, feed):
+    root, _ = feed
+    from lectern.plans.processing import process_articles
+
+    written = articles.write_processed_topic(spark, root).collect()
+    assert {r.topic for r in written} == {"ARTICLES_PROCESSED"}
+    assert len({(r.partition, r.offset) for r in written}) == len(written)
+    got = Counter((bytes(r.key).decode(), bytes(r.value).decode()) for r in written)
+    want = Counter((r.key, r.value) for r in process_articles(spark, root).collect())
+    assert got == want

@@ -162,13 +162,18 @@ def test_retry_delivers_each_failed_batch_once(spark, stream_root, tmp_path, bat
     assert len(ids) == len(set(ids)) == sum(batch_result.values())
 
 
-def test_rejecting_malformed_text(spark, tmp_path, data_dir):
+@pytest.mark.parametrize("path", ["batch", "micro_batch"])
+def test_rejecting_malformed_text(spark, tmp_path, data_dir, path):
     from lectern.operators.messages import decode_payloads, distinct_messages
-    from lectern.plans.processing import deliver
+    from lectern.plans.processing import deliver, run_processing
     from lectern.sources.tables import read_feed
 
     sinks = file_sinks(str(tmp_path / "out"))
-    deliver(decode_payloads(distinct_messages(read_feed(spark, f"{data_dir}/sf0.01"))), sinks, preview_rows=0, on_malformed="reject")
+    feed = read_feed(spark, f"{data_dir}/sf0.01")
+    if path == "batch":
+        run_processing(feed, sinks, preview_rows=0, on_malformed="reject")
+    else:
+        deliver(decode_payloads(distinct_messages(feed)), sinks, preview_rows=0, on_malformed="reject")
     rejects = Counter(r.error for r in sinks.rejects.read(spark).collect())
     published = {(r.partition, r.offset) for r in published_records(sinks.topic.read(spark)).collect()}
     malformed = {(r.partition, r.offset) for r in articles.malformed_messages(spark, f"{data_dir}/sf0.01").collect()}
