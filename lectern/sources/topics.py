@@ -105,11 +105,18 @@ class KafkaTopic:
 
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int | None = None
 
     def write(self, messages: DataFrame, batch: str | None = None) -> None:
-        cols = [F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")]
+        """Append messages. With ``partitions`` set, each keyed message is placed by
+        CRC-32 of its key, as the Kafka client's default partitioner does, so
+        this writer and client producers agree on placement."""
+        key = F.col("key").cast("binary")
+        cols = [key.alias("key"), F.col("value").cast("binary").alias("value")]
         if "headers" in messages.columns:
             cols.append(F.col("headers"))
+        if self.partitions:
+            cols.append(crc32_partition(key, self.partitions).alias("partition"))
         (
             messages.select(*cols)
             .write.format("kafka")
