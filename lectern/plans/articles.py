@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
-from lectern.functions.payload import article_records, is_blank, starts_array
+from lectern.functions.payload import article_records, decoded_text, is_blank, starts_array
 from lectern.functions.placement import crc32_partition
 from lectern.operators import articles as ops
 from lectern.operators.messages import decode_payloads as decode_op
@@ -67,7 +67,11 @@ def quarantine_unreadable_messages(spark: SparkSession, root: str) -> DataFrame:
     Writes the rejects table and returns it as written.
     """
     folder = run_folder(spark, "quarantine")
-    unreadable_messages(decoded(spark, root)).write.parquet(f"{folder}/rejects")
+    # Copies are identical, so unreadable messages can be picked out before
+    # the de-duplication shuffle, which then moves only the rejects.
+    feed = read_feed(spark, root)
+    unreadable = feed.where(F.col("value").isNull() | decoded_text("value").isNull())
+    unreadable_messages(decode_op(distinct_messages(unreadable))).write.parquet(f"{folder}/rejects")
     return spark.read.schema(schemas.REJECT).parquet(f"{folder}/rejects")
 
 
@@ -190,3 +194,23 @@ def write_processed_topic(spark: SparkSession, root: str, partitions: int = 6) -
     topic.write(topic_messages(processed_records(decoded(spark, root))))
     return topic.read(spark).select("key", "value", "topic", "partition", "offset")
 
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under
+# their own names; tests compare the jobs above with them. DuckDB's
+# ``decode`` rejects the same invalid UTF-8 as Spark's validation.
+
+DECODED_TEXT_SQL = """
+WITH m AS (SELECT DISTINCT "partition", "offset", value FROM article_feed)
+SELECT "partition", "offset", try(decode(value)) AS text,
+       CASE WHEN value IS NULL THEN 'tombstone' WHEN try(decode(value)) IS NULL THEN 'bad_utf8' END AS error
+FROM m
+"""
+
+UNREADABLE_MESSAGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", value FROM article_feed)
+SELECT topic, "partition", "offset", value,
+       CASE WHEN value IS NULL THEN 'tombstone' ELSE 'bad_utf8' END AS error
+FROM m
+WHERE value IS NULL OR try(decode(value)) IS NULL
+"""

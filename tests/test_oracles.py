@@ -9,6 +9,8 @@ TABLES = ["article_feed", "group_offsets", "article_outbox", "stored_articles",
 
 JOBS = {
     "distinct_feed": (articles.read_article_feed, topic_reports.DISTINCT_FEED_SQL),
+    "decoded_text": (articles.decode_payloads, articles.DECODED_TEXT_SQL),
+    "unreadable": (articles.quarantine_unreadable_messages, articles.UNREADABLE_MESSAGES_SQL),
     "copy_report": (topic_reports.feed_copy_report, topic_reports.COPY_REPORT_SQL),
     "republished": (topic_reports.republished_messages, topic_reports.REPUBLISHED_SQL),
     "compacted": (topic_reports.compact_article_topic, topic_reports.COMPACTED_TOPIC_SQL),
