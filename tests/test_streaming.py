@@ -201,3 +201,31 @@ def test_generated_stream_matches_batch(spark, data_dir, tmp_path):
     got = rows_of(spark.read.parquet(str(tmp_path / "gen")).select("row", "id", "title", "content"))
     assert sum(got.values()) == 500
     assert got == rows_of(outbox_ops.generate(spark, phrases, 500, 42))
+
+
+def test_windowed_counts_match_brute_force_for_closed_windows(spark, data_dir):
+    import datetime as dt
+
+    from tests.reference import load, text_field
+
+    root = f"{data_dir}/sf0.01"
+    msgs = load(root)
+    counts = Counter()
+    latest = None
+    for m in msgs.values():
+        if m.event_time is None:
+            continue
+        latest = m.event_time if latest is None else max(latest, m.event_time)
+        for rec in m.records:
+            if rec[0] is not None:
+                hour = m.event_time.replace(minute=0, second=0, microsecond=0)
+                counts[(hour, text_field(rec[0]))] += 1
+    watermark = latest - dt.timedelta(hours=2)
+    got = {}
+    for r in jobs.windowed_counts_stream(spark, root).collect():
+        start = r.window_start.replace(tzinfo=dt.timezone.utc)
+        got[(start, r.id)] = r.records
+        assert r.window_end.replace(tzinfo=dt.timezone.utc) - start == dt.timedelta(hours=1)
+    closed = {k: v for k, v in counts.items() if k[0] + dt.timedelta(hours=1) <= watermark}
+    assert closed and {k: v for k, v in got.items() if k in closed} == closed
+    assert set(got) <= set(counts)
