@@ -19,6 +19,7 @@ from lectern import schemas
 from lectern.functions.payload import MALFORMED, article_records, decoded_text, is_blank
 from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
 from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
+from lectern.operators.verification import verify_published
 from lectern.session import configure, run_folder, shared_root
 from lectern.sources.store import FileStore, FileTable
 from lectern.sources.tables import read_feed
@@ -181,3 +182,17 @@ def process_articles(spark: SparkSession, root: str) -> DataFrame:
     sinks = file_sinks(run_folder(spark, "process_articles"))
     run_processing(read_feed(spark, root), sinks)
     return published_records(sinks.topic.read(spark))
+
+
+def verify_processed_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Run the processing job, then check the processed topic it wrote against the raw topic.
+
+    Each expected record is looked up by the source position in its message
+    header; the result gives each position's status (see
+    ``lectern.operators.verification.verify_published``).
+    """
+    configure(spark)
+    sinks = file_sinks(run_folder(spark, "verify_processed_topic"))
+    feed = read_feed(spark, root)
+    run_processing(feed, sinks, preview_rows=0)
+    return verify_published(published_records(sinks.topic.read(spark)), processed_messages(feed))
