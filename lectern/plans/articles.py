@@ -196,7 +196,7 @@ def write_processed_topic(spark: SparkSession, root: str, partitions: int = 6) -
 
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their own names; tests compare the jobs above with them. DuckDB's
 # ``decode`` rejects the same invalid UTF-8 as Spark's validation.
 

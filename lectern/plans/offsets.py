@@ -96,7 +96,7 @@ def backfill_time_range(spark: SparkSession, root: str, start=BACKFILL_FROM, end
     return backfill(spark, read_feed(spark, root), run_folder(spark, "backfill"), start, end)
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their own names; tests compare the jobs above with them.
 
 _GROUP_POSITIONS = """

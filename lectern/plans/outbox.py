@@ -78,7 +78,7 @@ def publish_random_articles(
     return published(spark, topic, "row")
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their own names; tests compare the jobs above with them.
 
 STAMP_TEXT_SQL = """

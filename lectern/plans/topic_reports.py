@@ -49,7 +49,7 @@ def approx_heavy_keys(spark: SparkSession, root: str) -> DataFrame:
     return sketches.heavy_keys(messages(spark, root, "key"))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under
 # their own names; tests compare each job above with its statement.
 
 DISTINCT_FEED_SQL = """

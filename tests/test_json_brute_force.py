@@ -1,6 +1,6 @@
-"""Parsing, decoding and auditing of the whole raw topic against a brute-force reference.
+"""Parsing, decoding and auditing of the whole raw topic against a brute-force reading.
 
-The reference decodes each distinct message with Python's strict UTF-8
+The brute-force reading decodes each distinct message with Python's strict UTF-8
 codec and reads its first JSON value with the standard library (last
 repeated name wins). Python does not read single-quoted JSON, which the
 fixed-schema parse accepts, so those few messages are left out of the
@@ -39,7 +39,7 @@ def same(expected, got):
     return expected == got
 
 
-def reference(root):
+def brute_force(root):
     messages = {}
     for r in pq.read_table(f"{root}/article_feed.parquet").to_pylist():
         messages[(r["partition"], r["offset"])] = r["value"]
@@ -77,16 +77,16 @@ def reference(root):
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark, data_dir):
     root = f"{data_dir}/{request.param}"
-    return root, reference(root)
+    return root, brute_force(root)
 
 
-def test_decode_matches_reference(spark, case):
+def test_decode_matches_brute_force(spark, case):
     root, (decoded, _, _, _) = case
     got = {(r.partition, r.offset): (r.text, r.error) for r in articles.decode_payloads(spark, root).collect()}
     assert got == decoded
 
 
-def test_parse_matches_reference(spark, case):
+def test_parse_matches_brute_force(spark, case):
     root, (_, parsed, _, unsure) = case
     got = {
         (r.partition, r.offset, r.pos): (r.id, r.title, r.content, r.malformed)
@@ -98,7 +98,7 @@ def test_parse_matches_reference(spark, case):
     assert not bad, bad[:5]
 
 
-def test_audit_matches_reference(spark, case):
+def test_audit_matches_brute_force(spark, case):
     root, (decoded, _, audited, _) = case
     got = {(r.partition, r.offset): r for r in audit.mark_processed_open(spark, root).collect()}
     expected = {k: v for k, v in audited.items() if v is not None}

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from lectern.plans import articles, audit, topic_reports, versions
-from tests.reference import UTC, first_value, load, text_field
+from tests.brute_force import UTC, first_value, load, text_field
 
 
 def utc(ts):
@@ -102,7 +102,7 @@ def records(msgs):
 def test_top_and_latest_versions(spark, feed):
     root, msgs = feed
     if any(m.single_quoted for m in msgs.values()):
-        pytest.skip("single-quoted messages are outside the reference reader")
+        pytest.skip("single-quoted messages are outside the brute-force reader")
     rows = [r for r in records(msgs) if r[2] is not None]
     counts = Counter(r[2] for r in rows)
     top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
@@ -120,7 +120,7 @@ def test_top_and_latest_versions(spark, feed):
 def test_version_history(spark, feed):
     root, msgs = feed
     if any(m.single_quoted for m in msgs.values()):
-        pytest.skip("single-quoted messages are outside the reference reader")
+        pytest.skip("single-quoted messages are outside the brute-force reader")
     by_id = defaultdict(list)
     for m, pos, i, t, c, _ in records(msgs):
         if i is not None:
@@ -170,7 +170,7 @@ def test_heavy_keys(spark, feed):
 def test_outcome_summary_and_missing_fields(spark, feed):
     root, msgs = feed
     if any(m.single_quoted for m in msgs.values()):
-        pytest.skip("single-quoted messages are outside the reference reader")
+        pytest.skip("single-quoted messages are outside the brute-force reader")
     outcome = Counter()
     rows = Counter()
     for m in msgs.values():
@@ -203,7 +203,7 @@ def test_partition_placement_is_crc32(spark, feed):
 def test_key_payload_mismatch(spark, feed):
     root, msgs = feed
     if any(m.single_quoted for m in msgs.values()):
-        pytest.skip("single-quoted messages are outside the reference reader")
+        pytest.skip("single-quoted messages are outside the brute-force reader")
     want = set()
     for m, pos, i, *_ in records(msgs):
         key = "None" if i is None else i

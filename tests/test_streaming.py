@@ -206,7 +206,7 @@ def test_generated_stream_matches_batch(spark, data_dir, tmp_path):
 def test_windowed_counts_match_brute_force_for_closed_windows(spark, data_dir):
     import datetime as dt
 
-    from tests.reference import load, text_field
+    from tests.brute_force import load, text_field
 
     root = f"{data_dir}/sf0.01"
     msgs = load(root)
