@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.ordered import running_max_before, time_chunk
+
 
 def partition_bounds(messages: DataFrame) -> DataFrame:
     """Per partition: first retained offset and end offset (last offset + 1)."""
@@ -65,3 +67,39 @@ def next_commits(processed_positions: DataFrame, group_id: str) -> DataFrame:
     return processed_positions.groupBy("partition").agg((F.max("offset") + 1).alias("offset")).select(
         F.lit(group_id).alias("group_id"), "partition", "offset"
     )
+
+
+def commit_anomalies(commits: DataFrame, bounds: DataFrame, chunk_micros: int = 86_400_000_000) -> DataFrame:
+    """Commits that a consumer should not have made or cannot resume from.
+
+    ``none`` is a commit of -1; ``beyond_end`` lies past the partition's end
+    offset and ``before_first`` before its first retained offset;
+    ``regressed`` is lower than an earlier commit of the same group and
+    partition (ordered by commit time, then offset). Repeated commit rows
+    count once. The scan over each group's commits is chunked by commit
+    day, so a group committing very often is not held by one task.
+    """
+    distinct = commits.select("group_id", "partition", "offset", "committed_at").distinct()
+    valid = distinct.withColumn("_valid", F.when(F.col("offset") >= 0, F.col("offset")))
+    scanned = running_max_before(
+        valid,
+        ["group_id", "partition"],
+        time_chunk(F.col("committed_at"), chunk_micros),
+        ["committed_at", "offset"],
+        "_valid",
+        "_prior",
+    )
+    # One row per topic partition: a bounded broadcast.
+    joined = scanned.join(F.broadcast(bounds), "partition", "left")
+    off = F.col("offset")
+    issues = F.array_compact(
+        F.array(
+            F.when(off == -1, F.lit("none")),
+            F.when(off > F.col("end_offset"), F.lit("beyond_end")),
+            F.when((off >= 0) & (off < F.col("first_offset")), F.lit("before_first")),
+            F.when((off >= 0) & (off < F.col("_prior")), F.lit("regressed")),
+        )
+    )
+    return joined.select("group_id", "partition", "committed_at", "offset", issues.alias("issues")).where(
+        F.size("issues") > 0
+    )

@@ -38,6 +38,12 @@ def consumer_group_lag(spark: SparkSession, root: str) -> DataFrame:
     return _positions(spark, root).select("group_id", "partition", "committed", "committed_at", "end_offset", "lag")
 
 
+def commit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Commits of -1, past a partition's end, before its first retained offset, or going backwards."""
+    bounds = offsets.partition_bounds(messages(spark, root))
+    return offsets.commit_anomalies(read_group_offsets(spark, root), bounds)
+
+
 def resume_start_offsets(spark: SparkSession, root: str, group_id: str) -> DataFrame:
     """Per partition, the offset ``group_id`` resumes from (first offset if it never committed)."""
     bounds = offsets.partition_bounds(messages(spark, root))

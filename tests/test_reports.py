@@ -307,3 +307,44 @@ def test_written_topic_reads_back(spark, feed):
     got = Counter((bytes(r.key).decode(), bytes(r.value).decode()) for r in written)
     want = Counter((r.key, r.value) for r in process_articles(spark, root).collect())
     assert got == want
+
+
+def test_commit_anomalies(spark, feed):
+    import pyarrow.parquet as pq
+
+    from lectern.plans import offsets
+
+    root, msgs = feed
+    first, end = {}, {}
+    for p, o in msgs:
+        first[p] = min(first.get(p, o), o)
+        end[p] = max(end.get(p, o), o) + 1
+    commits = {
+        (r["group_id"], r["partition"], r["offset"], r["committed_at"])
+        for r in pq.read_table(f"{root}/group_offsets.parquet").to_pylist()
+    }
+    by_group = defaultdict(list)
+    for c in commits:
+        by_group[(c[0], c[1])].append(c)
+    want = {}
+    for items in by_group.values():
+        prior = None
+        for g, p, o, t in sorted(items, key=lambda c: (c[3], c[2])):
+            issues = []
+            if o == -1:
+                issues.append("none")
+            if p in end and o > end[p]:
+                issues.append("beyond_end")
+            if p in first and 0 <= o < first[p]:
+                issues.append("before_first")
+            if o >= 0 and prior is not None and o < prior:
+                issues.append("regressed")
+            if issues:
+                want[(g, p, o, t)] = issues
+            if o >= 0:
+                prior = o if prior is None else max(prior, o)
+    got = {
+        (r.group_id, r.partition, r.offset, utc(r.committed_at)): r.issues
+        for r in offsets.commit_anomalies(spark, root).collect()
+    }
+    assert got == want
