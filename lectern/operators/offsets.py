@@ -89,8 +89,9 @@ def commit_anomalies(commits: DataFrame, bounds: DataFrame, chunk_micros: int =
         "_valid",
         "_prior",
     )
-    # One row per topic partition: a bounded broadcast.
-    joined = scanned.join(F.broadcast(bounds), "partition", "left")
+    # One row per topic partition: adaptive execution broadcasts it after
+    # measuring it, or keeps a shuffle join if it is large.
+    joined = scanned.join(bounds, "partition", "left")
     off = F.col("offset")
     issues = F.array_compact(
         F.array(

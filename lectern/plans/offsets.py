@@ -65,8 +65,9 @@ def resume_article_processing(spark: SparkSession, root: str, group_id: str = PR
     """
     starts = resume_start_offsets(spark, root, group_id)
     feed = read_feed(spark, root)
-    # One row per topic partition: a bounded broadcast.
-    pending = feed.join(F.broadcast(starts), "partition").where(F.col("offset") >= F.col("start_offset"))
+    # One row per topic partition: adaptive execution sees its measured
+    # size and broadcasts it, or falls back to a shuffle join if it is large.
+    pending = feed.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
     folder = run_folder(spark, "resume")
     sinks = file_sinks(folder)
     run_processing(pending.select(*schemas.ENVELOPE.fieldNames()), sinks)
