@@ -22,7 +22,8 @@ def opened(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 def run_audit(opened_messages: DataFrame, audit: FileTable, rejects: FileTable, batch: str | None = None, preview_rows: int = 0) -> None:
     """Write accepted records to the audit table and the rest to the rejects table."""
-    rows = opened_messages.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not opened_messages.is_cached
+    rows = opened_messages.persist(StorageLevel.MEMORY_AND_DISK) if owned else opened_messages
     try:
         records = opn.audit_records(rows)
         audit.write(records, batch)
@@ -30,7 +31,8 @@ def run_audit(opened_messages: DataFrame, audit: FileTable, rejects: FileTable,
         if preview_rows:
             preview(records, preview_rows)
     finally:
-        rows.unpersist()
+        if owned:
+            rows.unpersist()
 
 
 def _audit_tables(folder: str) -> tuple[FileTable, FileTable]:

@@ -105,14 +105,16 @@ def deliver(
 ) -> None:
     """Write one batch of decoded messages to every sink.
 
-    The decoded messages and their parsed records are persisted for the
-    duration, so rejects and records come from one read of the input and
-    each record is parsed once for all sinks. The topic is written before
+    The decoded messages (unless the caller cached them) and their parsed
+    records are persisted for the duration, so rejects and records come from
+    one read of the input and each record is parsed once for all sinks. The topic is written before
     the store. With ``batch`` set, each sink replaces that batch's earlier
     output, so a replay after a crash between the sinks leaves every row
     once in each.
     """
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not decoded.is_cached
+    if owned:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     processed = processed_records(decoded, on_malformed=on_malformed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rejects = unreadable_messages(decoded)
@@ -127,7 +129,8 @@ def deliver(
             preview(processed, preview_rows)
     finally:
         processed.unpersist()
-        decoded.unpersist()
+        if owned:
+            decoded.unpersist()
 
 
 def run_processing(

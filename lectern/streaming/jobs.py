@@ -59,7 +59,9 @@ def deliver_with_retry(
 
     The topic is always written. A failed retry-table write fails the query.
     """
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    owned = not decoded.is_cached
+    if owned:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     processed = processed_records(decoded).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.rejects.write(unreadable_messages(decoded), tag)
@@ -74,7 +76,8 @@ def deliver_with_retry(
             retry.write(docs, tag)
     finally:
         processed.unpersist()
-        decoded.unpersist()
+        if owned:
+            decoded.unpersist()
 
 
 def start_processing(
@@ -94,12 +97,16 @@ def start_processing(
     decoded = decode_payloads(distinct_stream(stream, dedupe_watermark))
 
     def write(batch: DataFrame, tag: str) -> None:
-        if retry is not None:
-            deliver_with_retry(batch, sinks, retry, tag, between_sinks)
-        else:
-            deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows)
-        if ledger is not None:
-            record_consumed(batch, ledger, tag)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if retry is not None:
+                deliver_with_retry(batch, sinks, retry, tag, between_sinks)
+            else:
+                deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows)
+            if ledger is not None:
+                record_consumed(batch, ledger, tag)
+        finally:
+            batch.unpersist()
 
     return start(decoded, name, checkpoint, write, available_now)
 
@@ -119,9 +126,13 @@ def start_audit(
     opened = opn.with_open_fields(decode_payloads(distinct_stream(stream, dedupe_watermark)))
 
     def write(batch: DataFrame, tag: str) -> None:
-        run_audit(batch, audit, rejects, tag)
-        if ledger is not None:
-            record_consumed(batch, ledger, tag)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            run_audit(batch, audit, rejects, tag)
+            if ledger is not None:
+                record_consumed(batch, ledger, tag)
+        finally:
+            batch.unpersist()
 
     return start(opened, name, checkpoint, write, available_now)
 
