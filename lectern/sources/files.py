@@ -67,3 +67,8 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(
         s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() and s.getPath().getName().startswith(prefix)
     )
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from lectern.operators.messages import MESSAGE_ID
 from lectern.session import configure
+from lectern.sources.files import is_folder
 
 log = logging.getLogger("lectern.streaming")
 
@@ -18,17 +19,20 @@ log = logging.getLogger("lectern.streaming")
 def read_table_stream(
     spark: SparkSession, root: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in folder ``root`` with a declared schema.
+    """Stream table ``name`` of folder ``root`` with a declared schema.
 
-    ``root`` may hold one file per table (``<name>.parquet``) or a folder of
-    them (``<name>.parquet/part-*.parquet``); new files are picked up as
-    they arrive.
+    The table is either a folder ``<root>/<name>.parquet`` of part files, or
+    files named ``<name>*.parquet`` directly in ``root`` (one file, or one
+    per delivery). New files are picked up as they arrive.
     """
     configure(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}*.parquet").option("recursiveFileLookup", "true").parquet(root)
+    folder = f"{root.rstrip('/')}/{name}.parquet"
+    if is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
 def distinct_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:

@@ -229,3 +229,14 @@ def test_windowed_counts_match_brute_force_for_closed_windows(spark, data_dir):
     closed = {k: v for k, v in counts.items() if k[0] + dt.timedelta(hours=1) <= watermark}
     assert closed and {k: v for k, v in got.items() if k in closed} == closed
     assert set(got) <= set(counts)
+
+
+def test_stream_reads_a_table_folder_of_part_files(spark, tmp_path, data_dir, batch_result):
+    root = tmp_path / "tables"
+    folder = root / "article_feed.parquet"
+    folder.mkdir(parents=True)
+    split_feed(f"{data_dir}/sf0.01", folder)
+    for i, f in enumerate(sorted(folder.iterdir())):
+        f.rename(folder / f"part-{i:05d}.parquet")
+    sinks = run(spark, root, tmp_path / "out")
+    assert rows_of(published_records(sinks.topic.read(spark))) == batch_result
