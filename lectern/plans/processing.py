@@ -8,6 +8,7 @@ and fed to each sink, so no sink parses again.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ from lectern.sources.topics import FileTopic, header_value, source_header
 
 PREVIEW_ROWS = 20
 
+log = logging.getLogger("lectern.processing")
+
 
 def processed_records(decoded: DataFrame, carry=("partition", "offset"), on_malformed: str = "keep") -> DataFrame:
     """Parsed and flagged article records of decoded messages.
@@ -102,6 +105,7 @@ def deliver(
     between_sinks: Callable[[], None] | None = None,
     preview_rows: int = PREVIEW_ROWS,
     on_malformed: str = "keep",
+    retry: FileTable | None = None,
 ) -> None:
     """Write one batch of decoded messages to every sink.
 
@@ -110,7 +114,9 @@ def deliver(
     one read of the input and each record is parsed once for all sinks. The topic is written before
     the store. With ``batch`` set, each sink replaces that batch's earlier
     output, so a replay after a crash between the sinks leaves every row
-    once in each.
+    once in each. With a ``retry`` table the store is optional: a failed
+    store write is logged and its documents kept in the retry table (a
+    failed retry write fails the job), while the topic stays complete.
     """
     owned = not decoded.is_cached
     if owned:
@@ -124,7 +130,15 @@ def deliver(
         sinks.topic.write(topic_messages(processed), batch)
         if between_sinks is not None:
             between_sinks()
-        sinks.store.write(to_documents(processed), batch)
+        docs = to_documents(processed)
+        if retry is None:
+            sinks.store.write(docs, batch)
+        else:
+            try:
+                sinks.store.write(docs, batch)
+            except Exception as err:
+                log.error("store write failed for batch %s: %s", batch, err)
+                retry.write(docs, batch)
         if preview_rows:
             preview(processed, preview_rows)
     finally:

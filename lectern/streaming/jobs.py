@@ -8,7 +8,6 @@ gives each row once per sink after a crash between sinks.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,27 +18,17 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.operators import open_records as opn
 from lectern.operators import outbox as outbox_ops
-from lectern.operators.articles import mark_processed, parse_articles, to_documents
-from lectern.operators.messages import decode_payloads, unreadable_messages
+from lectern.operators.articles import mark_processed, parse_articles
+from lectern.operators.messages import decode_payloads
 from lectern.operators.topic import value_digest
 from lectern.plans.articles import decoded
 from lectern.plans.audit import AUDIT_SCHEMA, run_audit
 from lectern.plans.outbox import PUBLISH_AT, publish, published, raw_topic
-from lectern.plans.processing import (
-    PREVIEW_ROWS,
-    Sinks,
-    deliver,
-    file_sinks,
-    processed_records,
-    published_records,
-    topic_messages,
-)
+from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, processed_records, published_records
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.streaming.runtime import distinct_stream, read_table_stream, start, tagged
 
-log = logging.getLogger("lectern.streaming")
-
 CONSUMED_SCHEMA = "partition int, messages long"
 
 
@@ -52,34 +41,6 @@ def record_consumed(batch: DataFrame, ledger: FileTable, tag: str) -> None:
     ledger.write(batch.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")), tag)
 
 
-def deliver_with_retry(
-    decoded: DataFrame, sinks: Sinks, retry: FileTable, tag: str, between_sinks: Callable[[], None] | None = None
-) -> None:
-    """Deliver a batch; if the store write fails, log it and keep its documents for a retry.
-
-    The topic is always written. A failed retry-table write fails the query.
-    """
-    owned = not decoded.is_cached
-    if owned:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    processed = processed_records(decoded).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.rejects.write(unreadable_messages(decoded), tag)
-        sinks.topic.write(topic_messages(processed), tag)
-        if between_sinks is not None:
-            between_sinks()
-        docs = to_documents(processed)
-        try:
-            sinks.store.write(docs, tag)
-        except Exception as err:
-            log.error("store write failed for batch %s: %s", tag, err)
-            retry.write(docs, tag)
-    finally:
-        processed.unpersist()
-        if owned:
-            decoded.unpersist()
-
-
 def start_processing(
     spark: SparkSession,
     stream: DataFrame,
@@ -99,10 +60,7 @@ def start_processing(
     def write(batch: DataFrame, tag: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if retry is not None:
-                deliver_with_retry(batch, sinks, retry, tag, between_sinks)
-            else:
-                deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows)
+            deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows, retry=retry)
             if ledger is not None:
                 record_consumed(batch, ledger, tag)
         finally:
