@@ -2,27 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
+from lectern.session import shared_root
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
 
+# Copied positions broadcast to every task at most; a larger copies table is
+# joined with a shuffle instead. About 120 bytes a row, so about 12 MB.
+COPIES_BROADCAST_ROWS = 100_000
+
+ROW_ID = "_rid"
+
+
+def with_row_ids(scan: DataFrame) -> DataFrame:
+    """Add ``_rid``, the row's file and row number, to a file scan.
+
+    It identifies one physical row even among identical copies, so
+    ``distinct_messages`` can pick a copy without moving payloads.
+    """
+    return scan.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
 def distinct_messages(feed: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset), for batch frames.
-
-    A dump copied more than once holds identical rows for one message, so
-    any copy may be kept. The plan is one shuffle hashed on the full
-    position (a hot key or a hot topic partition still spreads evenly) and
-    a sort within each reducer; unlike an aggregate keeping ``first`` of
-    binary columns, it needs no map-side sort that copies would rarely
-    repay. Unused columns are pruned below the shuffle.
+    """One row per (topic, partition, offset); copies of a message are identical, any may stay.
+
+    A frame with payloads and row ids (see ``with_row_ids``) is handled
+    without shuffling payloads: the identity columns alone are aggregated
+    (partial aggregation map-side, so a message copied a great many times
+    is combined before the shuffle) into a table of copied positions and
+    the copy to keep; that table is checkpointed and counted, broadcast if
+    it holds at most ``COPIES_BROADCAST_ROWS`` rows and shuffle-joined
+    otherwise, and every other copy is dropped. Frames without row ids or
+    without payloads use an aggregate on the position, also combined
+    map-side.
     """
-    w = Window.partitionBy(*MESSAGE_ID).orderBy(*MESSAGE_ID)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return feed.withColumn("_first", first).where(F.col("_first")).drop("_first")
+    if ROW_ID not in feed.columns:
+        return feed.dropDuplicates(MESSAGE_ID)
+    if "value" not in feed.columns:
+        return feed.drop(ROW_ID).dropDuplicates(MESSAGE_ID)
+    copies = (
+        feed.select(*MESSAGE_ID, ROW_ID)
+        .groupBy(*MESSAGE_ID)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_ID).alias("_keep"))
+        .where(F.col("_n") > 1)
+        .select(*MESSAGE_ID, "_keep")
+    )
+    shared_root(feed.sparkSession)
+    copies = copies.checkpoint(eager=True)
+    side = F.broadcast(copies) if copies.count() <= COPIES_BROADCAST_ROWS else copies
+    joined = feed.join(side, MESSAGE_ID, "left")
+    kept = F.col("_keep").isNull() | (F.col(ROW_ID) == F.col("_keep"))
+    return joined.where(kept).drop("_keep", ROW_ID)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

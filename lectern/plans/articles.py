@@ -15,7 +15,7 @@ from lectern.functions.payload import article_records, decoded_text, is_blank, s
 from lectern.functions.placement import crc32_partition
 from lectern.operators import articles as ops
 from lectern.operators.messages import decode_payloads as decode_op
-from lectern.operators.messages import distinct_messages, unreadable_messages
+from lectern.operators.messages import ROW_ID, distinct_messages, unreadable_messages
 from lectern.plans.processing import processed_records, topic_messages
 from lectern.session import run_folder
 from lectern.sources.store import FileStore
@@ -29,11 +29,11 @@ def messages(spark: SparkSession, root: str, *columns) -> DataFrame:
     ``columns`` are names or named expressions over the envelope; copies of
     a message are identical, so an expression gives the same value on each.
     """
-    feed = read_feed(spark, root)
+    feed = read_feed(spark, root, row_ids=True)
     if columns:
         named = [c for c in columns if not isinstance(c, str)]
         names = [c for c in columns if isinstance(c, str)]
-        feed = feed.select(*dict.fromkeys(["topic", "partition", "offset", *names]), *named)
+        feed = feed.select(*dict.fromkeys(["topic", "partition", "offset", *names, ROW_ID]), *named)
     return distinct_messages(feed)
 
 
@@ -53,7 +53,7 @@ def parsed(spark: SparkSession, root: str, *carry: str) -> DataFrame:
 
 def read_article_feed(spark: SparkSession, root: str) -> DataFrame:
     """The raw topic as typed envelope rows, one per message, bytes untouched."""
-    return messages(spark, root).select(*schemas.ENVELOPE.fieldNames())
+    return messages(spark, root, *schemas.ENVELOPE.fieldNames()).select(*schemas.ENVELOPE.fieldNames())
 
 
 def decode_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def quarantine_unreadable_messages(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "quarantine")
     # Copies are identical, so unreadable messages can be picked out before
     # the de-duplication shuffle, which then moves only the rejects.
-    feed = read_feed(spark, root)
+    feed = read_feed(spark, root, row_ids=True)
     unreadable = feed.where(F.col("value").isNull() | decoded_text("value").isNull())
     unreadable_messages(decode_op(distinct_messages(unreadable))).write.parquet(f"{folder}/rejects")
     return spark.read.schema(schemas.REJECT).parquet(f"{folder}/rejects")

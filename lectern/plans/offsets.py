@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.operators import offsets
+from lectern.operators.messages import ROW_ID
 from lectern.plans.articles import messages
 from lectern.plans.processing import file_sinks, published_records, run_processing
 from lectern.session import run_folder
@@ -64,13 +65,13 @@ def resume_article_processing(spark: SparkSession, root: str, group_id: str = PR
     output. Returns what was published.
     """
     starts = resume_start_offsets(spark, root, group_id)
-    feed = read_feed(spark, root)
+    feed = read_feed(spark, root, row_ids=True)
     # One row per topic partition: adaptive execution sees its measured
     # size and broadcasts it, or falls back to a shuffle join if it is large.
     pending = feed.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
     folder = run_folder(spark, "resume")
     sinks = file_sinks(folder)
-    run_processing(pending.select(*schemas.ENVELOPE.fieldNames()), sinks)
+    run_processing(pending.select(*schemas.ENVELOPE.fieldNames(), ROW_ID), sinks)
     # Copies share a position, so the largest offset needs no de-duplication.
     commits = offsets.next_commits(pending.select("partition", "offset"), group_id).select(
         "group_id",
@@ -100,7 +101,7 @@ def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> D
 
 def backfill_time_range(spark: SparkSession, root: str, start=BACKFILL_FROM, end=BACKFILL_TO) -> DataFrame:
     """Reprocess the messages appended in a time range and replace that range's results."""
-    return backfill(spark, read_feed(spark, root), run_folder(spark, "backfill"), start, end)
+    return backfill(spark, read_feed(spark, root, row_ids=True), run_folder(spark, "backfill"), start, end)
 
 
 # Expected-result SQL (DuckDB dialect) over the tables registered as views under

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.functions.payload import MALFORMED, article_records, decoded_text, is_blank
 from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
-from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
+from lectern.operators.messages import ROW_ID, decode_payloads, distinct_messages, unreadable_messages
 from lectern.operators.verification import verify_published
 from lectern.session import configure, run_folder, shared_root
 from lectern.sources.store import FileStore, FileTable
@@ -156,16 +156,23 @@ def run_processing(
 ) -> None:
     """Batch run of the processing job over a raw feed (a backfill or replay).
 
-    Rejects come from their own pass, filtered before the de-duplication
-    shuffle, so only rejected messages are shuffled for them. The parsed
+    With row ids on the feed (``read_feed(..., row_ids=True)``), copies are
+    dropped without shuffling payloads and rejects are a filter of the same
+    rows; otherwise rejects come from their own pass, filtered before its
+    de-duplication shuffle. The parsed
     records are checkpointed to the shared checkpoint folder: each record
     is parsed once for all sinks, and a lost executor costs a re-read of
     the checkpoint rather than a rerun of the shuffle.
     """
     shared_root(feed.sparkSession)
-    unreadable = feed.where(F.col("value").isNull() | decoded_text("value").isNull())
-    rejects = unreadable_messages(decode_payloads(distinct_messages(unreadable)))
-    decoded = decode_payloads(distinct_messages(feed))
+    unreadable = F.col("value").isNull() | decoded_text("value").isNull()
+    messages = distinct_messages(feed)
+    if ROW_ID in feed.columns:
+        # Copies were dropped without a shuffle; rejects are a filter of the same rows.
+        rejects = unreadable_messages(decode_payloads(messages.where(unreadable)))
+    else:
+        rejects = unreadable_messages(decode_payloads(distinct_messages(feed.where(unreadable))))
+    decoded = decode_payloads(messages)
     records = parse_articles(decoded, carry=("topic", "partition", "offset", "value"))
     kept = records.select(
         *[c for c in records.columns if c != "value"],
@@ -197,7 +204,7 @@ def process_articles(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     sinks = file_sinks(run_folder(spark, "process_articles"))
-    run_processing(read_feed(spark, root), sinks)
+    run_processing(read_feed(spark, root, row_ids=True), sinks)
     return published_records(sinks.topic.read(spark))
 
 
@@ -210,6 +217,6 @@ def verify_processed_topic(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     sinks = file_sinks(run_folder(spark, "verify_processed_topic"))
-    feed = read_feed(spark, root)
+    feed = read_feed(spark, root, row_ids=True)
     run_processing(feed, sinks, preview_rows=0)
     return verify_published(published_records(sinks.topic.read(spark)), processed_messages(feed))

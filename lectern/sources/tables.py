@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern import schemas
+from lectern.operators.messages import with_row_ids
 from lectern.session import configure
 
 
@@ -17,9 +18,15 @@ def read_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The raw topic dump as envelope rows, copies included."""
-    return read_table(spark, root, "article_feed", schemas.ENVELOPE)
+def read_feed(spark: SparkSession, root: str, row_ids: bool = False) -> DataFrame:
+    """The raw topic dump as envelope rows, copies included.
+
+    With ``row_ids``, each row also carries ``_rid`` (its file and row
+    number), which lets ``distinct_messages`` drop copies without moving
+    payloads.
+    """
+    scan = read_table(spark, root, "article_feed", schemas.ENVELOPE)
+    return with_row_ids(scan) if row_ids else scan
 
 
 def read_group_offsets(spark: SparkSession, root: str) -> DataFrame:

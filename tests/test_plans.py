@@ -34,3 +34,27 @@ def test_size_reports_never_shuffle_payloads(spark, data_dir):
         inputs = exchange_inputs(report(spark, f"{data_dir}/sf0.01"))
         assert inputs
         assert all("value#" not in line for line in inputs), inputs
+
+
+def test_processing_with_row_ids_moves_no_payloads(spark, data_dir):
+    df = processed_messages(read_feed(spark, f"{data_dir}/sf0.01", row_ids=True))
+    plan = plan_text(df)
+    assert "Exchange hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert df.count() == processed_messages(read_feed(spark, f"{data_dir}/sf0.01")).count()
+
+
+def test_large_copies_table_falls_back_to_a_shuffle_join(spark, data_dir, monkeypatch):
+    from lectern.operators import messages
+
+    root = f"{data_dir}/odd"
+    broadcast = sorted(map(tuple, processed_messages(read_feed(spark, root, row_ids=True)).collect()))
+    monkeypatch.setattr(messages, "COPIES_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = processed_messages(read_feed(spark, root, row_ids=True))
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
+        assert sorted(map(tuple, df.collect())) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, processed_messages(read_feed(spark, root)).collect())) == broadcast
