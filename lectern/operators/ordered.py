@@ -16,8 +16,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Offsets are unique within a topic partition, so an offset chunk holds at
+# most this many rows of any group.
 DEFAULT_OFFSET_CHUNK = 1 << 20
-DEFAULT_TIME_CHUNK_MICROS = 3_600_000_000 * 24
+# Time chunks of one hour: a group active over days is split into hundreds
+# of chunks, and the per-chunk table stays one row per active hour.
+DEFAULT_TIME_CHUNK_MICROS = 3_600_000_000
 
 
 def _join_chunks(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
