@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
-from lectern.session import shared_root
+from lectern.session import run_folder
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -34,7 +34,8 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     without shuffling payloads: the identity columns alone are aggregated
     (partial aggregation map-side, so a message copied a great many times
     is combined before the shuffle) into a table of copied positions and
-    the copy to keep; that table is checkpointed and counted, broadcast if
+    the copy to keep; that table is written to the shared folder and
+    counted, broadcast if
     it holds at most ``COPIES_BROADCAST_ROWS`` rows and shuffle-joined
     otherwise, and every other copy is dropped. Frames without row ids or
     without payloads use an aggregate on the position, also combined
@@ -51,8 +52,12 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
         .select(*MESSAGE_ID, "_keep")
     )
-    shared_root(feed.sparkSession)
-    copies = copies.checkpoint(eager=True)
+    # Written once to the shared folder: computed a single time, lineage cut,
+    # and its size known before the join is planned.
+    spark = feed.sparkSession
+    path = f"{run_folder(spark, 'copies')}/copies"
+    copies.write.parquet(path)
+    copies = spark.read.schema(copies.schema).parquet(path)
     side = F.broadcast(copies) if copies.count() <= COPIES_BROADCAST_ROWS else copies
     joined = feed.join(side, MESSAGE_ID, "left")
     kept = F.col("_keep").isNull() | (F.col(ROW_ID) == F.col("_keep"))
