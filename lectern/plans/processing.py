@@ -21,7 +21,7 @@ from lectern.functions.payload import MALFORMED, article_records, decoded_text,
 from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
 from lectern.operators.messages import ROW_ID, decode_payloads, distinct_messages, unreadable_messages
 from lectern.operators.verification import verify_published
-from lectern.session import configure, run_folder, shared_root
+from lectern.session import configure, run_folder
 from lectern.sources.store import FileStore, FileTable
 from lectern.sources.tables import read_feed
 from lectern.sources.topics import FileTopic, header_value, source_header
@@ -159,12 +159,12 @@ def run_processing(
     With row ids on the feed (``read_feed(..., row_ids=True)``), copies are
     dropped without shuffling payloads and rejects are a filter of the same
     rows; otherwise rejects come from their own pass, filtered before its
-    de-duplication shuffle. The parsed
-    records are checkpointed to the shared checkpoint folder: each record
-    is parsed once for all sinks, and a lost executor costs a re-read of
-    the checkpoint rather than a rerun of the shuffle.
+    de-duplication shuffle. The parsed records are written once to the
+    shared folder and every sink reads them from there: each record is
+    parsed once, and a lost executor costs a re-read rather than a re-parse.
     """
-    shared_root(feed.sparkSession)
+    if on_malformed not in ("keep", "reject"):
+        raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
     unreadable = F.col("value").isNull() | decoded_text("value").isNull()
     messages = distinct_messages(feed)
     if ROW_ID in feed.columns:
@@ -178,7 +178,12 @@ def run_processing(
         *[c for c in records.columns if c != "value"],
         F.when(F.col("malformed"), F.col("value")).alias("_malformed_value"),
     )
-    processed = mark_processed(kept).checkpoint(eager=True)
+    # Written once to the shared folder and read back: parsed a single time
+    # for all sinks, and a lost executor costs a re-read, not a re-parse.
+    staged = mark_processed(kept)
+    path = f"{run_folder(feed.sparkSession, 'records')}/records"
+    staged.write.parquet(path)
+    processed = feed.sparkSession.read.schema(staged.schema).parquet(path)
     if on_malformed == "reject":
         rejects = rejects.unionByName(
             processed.where(F.col("malformed")).select(
@@ -186,8 +191,6 @@ def run_processing(
             )
         )
         processed = processed.where(~F.col("malformed"))
-    elif on_malformed != "keep":
-        raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
     sinks.rejects.write(rejects, batch)
     sinks.topic.write(topic_messages(processed), batch)
     sinks.store.write(to_documents(processed), batch)
