@@ -53,9 +53,13 @@ def start_processing(
     dedupe_watermark: str | None = None,
     available_now: bool = True,
     preview_rows: int = 0,
+    copies: bool = True,
 ):
-    """Start the processing job as a stream; returns the running query."""
-    decoded = decode_payloads(distinct_stream(stream, dedupe_watermark))
+    """Start the processing job as a stream; returns the running query.
+
+    ``copies=False`` for a source that never repeats a position (Kafka).
+    """
+    decoded = decode_payloads(distinct_stream(stream, dedupe_watermark, copies))
 
     def write(batch: DataFrame, tag: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -79,9 +83,13 @@ def start_audit(
     ledger: FileTable | None = None,
     dedupe_watermark: str | None = None,
     available_now: bool = True,
+    copies: bool = True,
 ):
-    """Start the audit job as a stream; returns the running query."""
-    opened = opn.with_open_fields(decode_payloads(distinct_stream(stream, dedupe_watermark)))
+    """Start the audit job as a stream; returns the running query.
+
+    ``copies=False`` for a source that never repeats a position (Kafka).
+    """
+    opened = opn.with_open_fields(decode_payloads(distinct_stream(stream, dedupe_watermark, copies)))
 
     def write(batch: DataFrame, tag: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

@@ -35,15 +35,20 @@ def read_table_stream(
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(root)
 
 
-def distinct_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+def distinct_stream(messages: DataFrame, watermark: str | None = None, copies: bool = True) -> DataFrame:
     """Drop copies of a message position across the whole stream.
 
+    ``copies=False`` declares a source that cannot repeat a position (a Kafka
+    topic read directly), which then keeps no de-duplication state at all.
+
     Without ``watermark`` every position seen stays in the state store, which
     is exact for any arrival order. With a delay such as ``"2 days"`` the
     state is bounded: copies are identical rows with one broker time, so a
     copy arriving within the delay is still dropped, and state older than
     the watermark is evicted.
     """
+    if not copies:
+        return messages
     if watermark is None:
         return messages.dropDuplicates(MESSAGE_ID)
     return messages.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(MESSAGE_ID)

@@ -240,3 +240,12 @@ def test_stream_reads_a_table_folder_of_part_files(spark, tmp_path, data_dir, ba
         f.rename(folder / f"part-{i:05d}.parquet")
     sinks = run(spark, root, tmp_path / "out")
     assert rows_of(published_records(sinks.topic.read(spark))) == batch_result
+
+
+def test_source_without_copies_keeps_no_state(spark, data_dir, tmp_path):
+    from lectern.streaming.runtime import distinct_stream
+
+    stream = jobs.feed_stream(spark, f"{data_dir}/sf0.01")
+    assert distinct_stream(stream, copies=False) is stream
+    plan = distinct_stream(stream)._jdf.queryExecution().logical().toString()
+    assert "Deduplicate" in plan
