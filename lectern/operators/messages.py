@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
 from lectern.session import run_folder
+from lectern.sources.files import input_bytes
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -15,6 +16,10 @@ MESSAGE_ID = ["topic", "partition", "offset"]
 # joined with a shuffle instead. About 120 bytes a row, so about 12 MB.
 COPIES_BROADCAST_ROWS = 100_000
 
+# Inputs up to this size are de-duplicated with an ordinary shuffle, which
+# costs less than the extra jobs that find copies from identities alone.
+SMALL_INPUT_BYTES = 1 << 30
+
 ROW_ID = "_rid"
 
 
@@ -37,13 +42,14 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     the copy to keep; that table is written to the shared folder and
     counted, broadcast if
     it holds at most ``COPIES_BROADCAST_ROWS`` rows and shuffle-joined
-    otherwise, and every other copy is dropped. Frames without row ids or
-    without payloads use an aggregate on the position, also combined
-    map-side.
+    otherwise, and every other copy is dropped. Frames without row ids,
+    without payloads, or read from at most ``SMALL_INPUT_BYTES`` of files
+    use an aggregate on the position, also combined map-side: at that size
+    the shuffle costs less than the extra jobs.
     """
     if ROW_ID not in feed.columns:
         return feed.dropDuplicates(MESSAGE_ID)
-    if "value" not in feed.columns:
+    if "value" not in feed.columns or input_bytes(feed.sparkSession, feed.inputFiles()) <= SMALL_INPUT_BYTES:
         return feed.drop(ROW_ID).dropDuplicates(MESSAGE_ID)
     copies = (
         feed.select(*MESSAGE_ID, ROW_ID)

@@ -72,3 +72,12 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size of the given files (as listed by ``DataFrame.inputFiles``)."""
+    total = 0
+    for p in paths:
+        hpath, fs = _fs(spark, p)
+        total += fs.getFileStatus(hpath).getLen()
+    return total
