@@ -19,6 +19,35 @@ from lectern.schemas import ARTICLE, RAW_TOPIC
 FIELDS = ("id", "title", "content")
 
 
+def with_records(decoded: DataFrame, schema: T.StructType = ARTICLE) -> DataFrame:
+    """Add ``_records``: the text parsed as article records (null when it is not).
+
+    Parsed once into a column, so the generator and the malformed flag
+    share one parse.
+    """
+    text = F.col("text")
+    return decoded.withColumn("_records", F.when(text.isNotNull() & ~is_blank("text"), article_records("text", schema)))
+
+
+def record_array(schema: T.StructType = ARTICLE) -> Column:
+    """The records a message gives, from ``text`` and ``_records``.
+
+    Unreadable or blank text and ``[]`` give none; unparseable text gives
+    one all-null record.
+    """
+    text = F.col("text")
+    return (
+        F.when(text.isNull() | is_blank("text"), F.array().cast(T.ArrayType(schema)))
+        .when(F.col("_records").isNull(), F.array(F.lit(None).cast(schema)))
+        .otherwise(F.col("_records"))
+    )
+
+
+def malformed_flag() -> Column:
+    """Readable, non-blank text that parses as no article nor array of them."""
+    return F.col("text").isNotNull() & ~is_blank("text") & F.col("_records").isNull()
+
+
 def parse_articles(
     decoded: DataFrame, schema: T.StructType = ARTICLE, carry: Sequence[str] = ("partition", "offset")
 ) -> DataFrame:
@@ -27,25 +56,15 @@ def parse_articles(
     Null or undecodable text gives no rows, nor does blank text or ``[]``.
     An object gives one row at ``pos`` 0; an array of objects and nulls one
     row per element. Anything else gives one all-null row with ``malformed``
-    true. ``carry`` names input columns to keep in front.
+    true. ``carry`` names input columns to keep in front. Unreadable text is
+    handled inside the generator rather than by a filter, so each message's
+    text is decoded once.
     """
     names = [f.name for f in schema.fields]
-    text = F.col("text")
-    blank = is_blank("text")
-    parsed = decoded.withColumn("_records", F.when(text.isNotNull() & ~blank, article_records("text", schema)))
-    null_record = F.array(F.lit(None).cast(schema))
-    # Unreadable or blank text gives no rows; this is part of the generator
-    # rather than a filter, so the text is decoded once per message.
-    records = (
-        F.when(text.isNull() | blank, F.array().cast(T.ArrayType(schema)))
-        .when(F.col("_records").isNull(), null_record)
-        .otherwise(F.col("_records"))
-    )
-    malformed = (text.isNotNull() & ~blank & F.col("_records").isNull()).alias("malformed")
-    exploded = parsed.select(*carry, malformed, F.posexplode(records).alias("pos", "_record"))
-    return exploded.select(
-        *carry, "pos", *[F.col("_record")[n].alias(n) for n in names], "malformed"
+    exploded = with_records(decoded, schema).select(
+        *carry, malformed_flag().alias("malformed"), F.posexplode(record_array(schema)).alias("pos", "_record")
     )
+    return exploded.select(*carry, "pos", *[F.col("_record")[n].alias(n) for n in names], "malformed")
 
 
 def array_elements(decoded: DataFrame) -> DataFrame:

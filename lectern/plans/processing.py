@@ -17,9 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
-from lectern.functions.payload import MALFORMED, article_records, decoded_text, is_blank
-from lectern.operators.articles import mark_processed, parse_articles, to_documents, to_messages
-from lectern.operators.messages import ROW_ID, decode_payloads, distinct_messages, unreadable_messages
+from lectern.schemas import ARTICLE
+from lectern.functions.payload import MALFORMED, article_records, is_blank
+from lectern.operators.articles import (
+    malformed_flag,
+    mark_processed,
+    parse_articles,
+    record_array,
+    to_documents,
+    to_messages,
+    with_records,
+)
+from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
 from lectern.operators.verification import verify_published
 from lectern.session import configure, run_folder
 from lectern.sources.store import FileStore, FileTable
@@ -156,38 +165,46 @@ def run_processing(
 ) -> None:
     """Batch run of the processing job over a raw feed (a backfill or replay).
 
-    With row ids on the feed (``read_feed(..., row_ids=True)``), copies are
-    dropped without shuffling payloads and rejects are a filter of the same
-    rows; otherwise rejects come from their own pass, filtered before its
-    de-duplication shuffle. The parsed records are written once to the
-    shared folder and every sink reads them from there: each record is
-    parsed once, and a lost executor costs a re-read rather than a re-parse.
+    One pass decodes and parses every distinct message into a staged table
+    in the shared folder: one row per article record, plus one row per
+    unreadable message carrying its bytes and reason. Every sink reads that
+    table, so each message is read, decoded and parsed once, and a lost
+    executor costs a re-read rather than a re-parse. With row ids on a
+    large feed (``read_feed(..., row_ids=True)``) copies are dropped
+    without shuffling payloads.
     """
     if on_malformed not in ("keep", "reject"):
         raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
-    unreadable = F.col("value").isNull() | decoded_text("value").isNull()
-    messages = distinct_messages(feed)
-    if ROW_ID in feed.columns:
-        # Copies were dropped without a shuffle; rejects are a filter of the same rows.
-        rejects = unreadable_messages(decode_payloads(messages.where(unreadable)))
-    else:
-        rejects = unreadable_messages(decode_payloads(distinct_messages(feed.where(unreadable))))
-    decoded = decode_payloads(messages)
-    records = parse_articles(decoded, carry=("topic", "partition", "offset", "value"))
-    kept = records.select(
-        *[c for c in records.columns if c != "value"],
-        F.when(F.col("malformed"), F.col("value")).alias("_malformed_value"),
+    spark = feed.sparkSession
+    decoded = with_records(decode_payloads(distinct_messages(feed)))
+    names = [f.name for f in ARTICLE.fields]
+    rows = decoded.select(
+        "topic",
+        "partition",
+        "offset",
+        "error",
+        malformed_flag().alias("malformed"),
+        F.when(F.col("error").isNotNull() | malformed_flag(), F.col("value")).alias("_raw"),
+        F.posexplode_outer(record_array()).alias("pos", "_record"),
     )
-    # Written once to the shared folder and read back: parsed a single time
-    # for all sinks, and a lost executor costs a re-read, not a re-parse.
-    staged = mark_processed(kept)
-    path = f"{run_folder(feed.sparkSession, 'records')}/records"
+    # An unreadable message keeps its one (record-less) row; blank text and
+    # [] keep none.
+    rows = rows.where(F.col("pos").isNotNull() | F.col("error").isNotNull()).select(
+        "topic", "partition", "offset", "pos", *[F.col("_record")[n].alias(n) for n in names],
+        "malformed", "error", "_raw",
+    )
+    staged = mark_processed(rows)
+    path = f"{run_folder(spark, 'records')}/records"
     staged.write.parquet(path)
-    processed = feed.sparkSession.read.schema(staged.schema).parquet(path)
+    staged = spark.read.schema(staged.schema).parquet(path)
+    rejects = staged.where(F.col("error").isNotNull()).select(
+        "topic", "partition", "offset", F.col("_raw").alias("value"), "error"
+    )
+    processed = staged.where(F.col("error").isNull())
     if on_malformed == "reject":
         rejects = rejects.unionByName(
             processed.where(F.col("malformed")).select(
-                "topic", "partition", "offset", F.col("_malformed_value").alias("value"), F.lit(MALFORMED).alias("error")
+                "topic", "partition", "offset", F.col("_raw").alias("value"), F.lit(MALFORMED).alias("error")
             )
         )
         processed = processed.where(~F.col("malformed"))
@@ -195,7 +212,7 @@ def run_processing(
     sinks.topic.write(topic_messages(processed), batch)
     sinks.store.write(to_documents(processed), batch)
     if preview_rows:
-        preview(processed.drop("_malformed_value", "topic"), preview_rows)
+        preview(processed.drop("_raw", "topic", "error"), preview_rows)
 
 
 def process_articles(spark: SparkSession, root: str) -> DataFrame:
