@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
 from lectern.session import run_folder
-from lectern.sources.files import input_bytes
+from lectern.sources.files import larger_than
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -49,7 +49,7 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     """
     if ROW_ID not in feed.columns:
         return feed.dropDuplicates(MESSAGE_ID)
-    if "value" not in feed.columns or input_bytes(feed.sparkSession, feed.inputFiles()) <= SMALL_INPUT_BYTES:
+    if "value" not in feed.columns or not larger_than(feed.sparkSession, feed.inputFiles(), SMALL_INPUT_BYTES):
         return feed.drop(ROW_ID).dropDuplicates(MESSAGE_ID)
     copies = (
         feed.select(*MESSAGE_ID, ROW_ID)
