@@ -12,10 +12,12 @@ def folder_has_files(spark: SparkSession, path: str) -> bool:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
+    root = hpath.toUri().getPath().rstrip("/")
     files = fs.listFiles(hpath, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        relative = files.next().getPath().toUri().getPath()[len(root):]
+        # Spark skips names starting with "_" or "." at any depth (ledgers, markers).
+        if not any(part.startswith(("_", ".")) for part in relative.split("/") if part):
             return True
     return False
 
