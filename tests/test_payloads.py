@@ -10,7 +10,8 @@ from lectern.operators import open_records as opn
 from lectern.operators.messages import decode_payloads
 from tests.feeds import envelopes
 
-# (payload, parsed rows [id, title, content, malformed], audit record or None)
+# Payloads made up for the test, deliberately broken ones (invalid UTF-8, truncated JSON)
+# included: (payload, parsed rows [id, title, content, malformed], audit record or None).
 CASES = {
     "complete": ('{"id":"a","title":"t","content":"c"}', [["a", "t", "c", False]], {"id": "a", "title": "t", "content": "c"}),
     "extra_field": ('{"id":"a","timestamp":"2024-01-01T00:00:00"}', [["a", None, None, False]], {"id": "a", "timestamp": "2024-01-01T00:00:00"}),
