@@ -107,18 +107,26 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
     partitions: int | None = None
 
-    def write(self, messages: DataFrame, batch: str | None = None) -> None:
-        """Append messages. With ``partitions`` set, each keyed message is placed by
-        CRC-32 of its key, as the Kafka client's default partitioner does, so
-        this writer and client producers agree on placement."""
+    def records(self, messages: DataFrame) -> DataFrame:
+        """The rows Spark's Kafka sink writes: key and value bytes, headers, and a partition.
+
+        With ``partitions`` set, each keyed message is placed by CRC-32 of its
+        key, as the Kafka client's default partitioner does, so this writer
+        and client producers agree on placement; a null key leaves the choice
+        to the producer.
+        """
         key = F.col("key").cast("binary")
         cols = [key.alias("key"), F.col("value").cast("binary").alias("value")]
         if "headers" in messages.columns:
             cols.append(F.col("headers"))
         if self.partitions:
             cols.append(crc32_partition(key, self.partitions).alias("partition"))
+        return messages.select(*cols)
+
+    def write(self, messages: DataFrame, batch: str | None = None) -> None:
+        """Append messages to the topic (at-least-once)."""
         (
-            messages.select(*cols)
+            self.records(messages)
             .write.format("kafka")
             .options(**self.options)
             .option("topic", self.topic)

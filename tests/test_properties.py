@@ -50,3 +50,15 @@ def test_kafka_and_mongo_options():
     opts = store.writer_options()
     assert opts["operationType"] == "replace" and opts["idFieldList"] == "_id" and opts["upsertDocument"] == "true"
     assert (opts["database"], opts["collection"]) == ("articles", "processed_articles")
+
+
+def test_kafka_records_place_keys_like_the_client(spark):
+    import zlib
+
+    # Made-up messages for the test.
+    rows = [("article-1", "{}"), ("Article-12", "{}"), (None, "{}")]
+    df = spark.createDataFrame(rows, "key string, value string")
+    got = KafkaTopic("ARTICLES_PROCESSED", partitions=6).records(df).collect()
+    for (key, _), r in zip(rows, sorted(got, key=lambda r: rows.index((r.key.decode() if r.key else None, "{}")))):
+        assert r.partition == (zlib.crc32(key.encode()) % 6 if key is not None else None)
+    assert KafkaTopic("t").records(df).columns == ["key", "value"]
