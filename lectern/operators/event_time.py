@@ -60,13 +60,19 @@ def late(timed: DataFrame, lateness: timedelta = timedelta(hours=1)) -> DataFram
     )
 
 
-def out_of_order(timed: DataFrame, chunk_size: int = DEFAULT_OFFSET_CHUNK) -> DataFrame:
+def out_of_order(timed: DataFrame, chunk_size: int = DEFAULT_OFFSET_CHUNK, chunked: bool | None = None) -> DataFrame:
     """Messages older (by event time) than an earlier-offset message of the same partition and key."""
     keyed = timed.where(F.col("key").isNotNull() & F.col("event_time").isNotNull()).select(
         "partition", "offset", "key", "event_time"
     )
     scanned = running_max_before(
-        keyed, ["partition", "key"], offset_chunk(F.col("offset"), chunk_size), ["offset"], "event_time", "prior_max"
+        keyed,
+        ["partition", "key"],
+        offset_chunk(F.col("offset"), chunk_size),
+        ["offset"],
+        "event_time",
+        "prior_max",
+        chunked,
     )
     return scanned.where(F.col("event_time") < F.col("prior_max")).select(
         "partition", "offset", "key", "event_time", "prior_max"

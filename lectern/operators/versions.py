@@ -44,7 +44,7 @@ def latest(records: DataFrame) -> DataFrame:
     )
 
 
-def history(records: DataFrame, chunk_micros: int = DEFAULT_TIME_CHUNK_MICROS) -> DataFrame:
+def history(records: DataFrame, chunk_micros: int = DEFAULT_TIME_CHUNK_MICROS, chunked: bool | None = None) -> DataFrame:
     """Each version with its number and validity interval [valid_from, valid_to).
 
     Ordered per id with a chunked scan (see ``lectern.operators.ordered``),
@@ -59,6 +59,7 @@ def history(records: DataFrame, chunk_micros: int = DEFAULT_TIME_CHUNK_MICROS) -
         "timestamp",
         "version",
         "valid_to",
+        chunked,
     )
     return numbered.select(
         "id",

@@ -26,7 +26,7 @@ def made_up_rows(n=3000, seed=3):
 def test_running_max_before(spark):
     rows = made_up_rows()
     df = spark.createDataFrame(rows, "partition int, offset long, key string, t timestamp")
-    got = running_max_before(df, ["partition", "key"], offset_chunk(F.col("offset"), 64), ["offset"], "t", "prior")
+    got = running_max_before(df, ["partition", "key"], offset_chunk(F.col("offset"), 64), ["offset"], "t", "prior", chunked=True)
     got = {(r.partition, r.offset): r.prior for r in got.collect()}
     groups = defaultdict(list)
     for p, o, k, t in rows:
@@ -44,7 +44,8 @@ def test_number_and_next(spark):
     rows = made_up_rows(seed=5)
     df = spark.createDataFrame(rows, "partition int, offset long, key string, t timestamp")
     got = number_and_next(
-        df.where("key is not null"), ["key"], time_chunk(F.col("t"), 3_600_000_000), ["t", "partition", "offset"], "t", "n", "next_t"
+        df.where("key is not null"), ["key"], time_chunk(F.col("t"), 3_600_000_000), ["t", "partition", "offset"], "t", "n", "next_t",
+        chunked=True,
     )
     got = {(r.partition, r.offset): (r.n, r.next_t) for r in got.collect()}
     groups = defaultdict(list)

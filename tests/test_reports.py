@@ -15,6 +15,16 @@ def utc(ts):
     return ts.replace(tzinfo=UTC) if ts is not None and ts.tzinfo is None else ts
 
 
+@pytest.fixture(params=["by_size", "chunked"])
+def chunking(request, monkeypatch):
+    """Run ordered scans as chosen by input size, or always in chunks."""
+    if request.param == "chunked":
+        from lectern.operators import ordered
+
+        monkeypatch.setattr(ordered, "SMALL_INPUT_BYTES", -1)
+    return request.param
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def feed(request, data_dir):
     root = f"{data_dir}/{request.param}"
@@ -76,7 +86,7 @@ def test_late_messages(spark, feed):
     assert got == want
 
 
-def test_out_of_order_messages(spark, feed):
+def test_out_of_order_messages(spark, feed, chunking):
     root, msgs = feed
     groups = defaultdict(list)
     for m in msgs.values():
@@ -117,7 +127,7 @@ def test_top_and_latest_versions(spark, feed):
     assert got == {i: (counts[i], o[0], t, c) for i, (o, t, c) in last.items()}
 
 
-def test_version_history(spark, feed):
+def test_version_history(spark, feed, chunking):
     root, msgs = feed
     if any(m.single_quoted for m in msgs.values()):
         pytest.skip("single-quoted messages are outside the brute-force reader")
@@ -309,7 +319,7 @@ def test_written_topic_reads_back(spark, feed):
     assert got == want
 
 
-def test_commit_anomalies(spark, feed):
+def test_commit_anomalies(spark, feed, chunking):
     import pyarrow.parquet as pq
 
     from lectern.plans import offsets

@@ -64,7 +64,7 @@ def test_history_of_a_hot_article(spark):
         art = "article-1" if rnd.random() < 0.34 else f"article-{rnd.randint(2, 50)}"
         rows.append((art, BASE + dt.timedelta(minutes=rnd.randint(0, 20000)), rnd.randint(0, 3), i, 0, "t", "c"))
     df = spark.createDataFrame(rows, "id string, timestamp timestamp, partition int, offset long, pos int, title string, content string")
-    got = {(r.id, r.version): (r.offset, r.valid_to) for r in history(df, chunk_micros=3_600_000_000).collect()}
+    got = {(r.id, r.version): (r.offset, r.valid_to) for r in history(df, chunk_micros=3_600_000_000, chunked=True).collect()}
     by_id = defaultdict(list)
     for art, ts, p, o, pos, *_ in rows:
         by_id[art].append((ts, p, o, pos))
