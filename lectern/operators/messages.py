@@ -11,7 +11,6 @@ from lectern.sources.files import larger_than
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
-
 # Copied positions broadcast to every task at most; a larger copies table is
 # joined with a shuffle instead. About 120 bytes a row, so about 12 MB.
 COPIES_BROADCAST_ROWS = 100_000
@@ -39,13 +38,13 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     without shuffling payloads: the identity columns alone are aggregated
     (partial aggregation map-side, so a message copied a great many times
     is combined before the shuffle) into a table of copied positions and
-    the copy to keep; that table is written to the shared folder and
-    counted, broadcast if
-    it holds at most ``COPIES_BROADCAST_ROWS`` rows and shuffle-joined
-    otherwise, and every other copy is dropped. Frames without row ids,
-    without payloads, or read from at most ``SMALL_INPUT_BYTES`` of files
-    use an aggregate on the position, also combined map-side: at that size
-    the shuffle costs less than the extra jobs.
+    the copy to keep. That table is written to the shared folder and
+    counted, broadcast if it holds at most ``COPIES_BROADCAST_ROWS`` rows
+    and shuffle-joined otherwise, and every other copy is dropped. Frames
+    without row ids, without payloads, or read from at most
+    ``SMALL_INPUT_BYTES`` of files use an aggregate on the position, also
+    combined map-side: at that size the shuffle costs less than the extra
+    jobs.
     """
     if ROW_ID not in feed.columns:
         return feed.dropDuplicates(MESSAGE_ID)
