@@ -249,3 +249,33 @@ def test_source_without_copies_keeps_no_state(spark, data_dir, tmp_path):
     assert distinct_stream(stream, copies=False) is stream
     plan = distinct_stream(stream)._jdf.queryExecution().logical().toString()
     assert "Deduplicate" in plan
+
+
+def test_one_subscriber_restarts_alone(spark, tmp_path, data_dir):
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    files = split_feed(f"{data_dir}/sf0.01", staged)
+    root = tmp_path / "feed"
+    root.mkdir()
+    for f in files[:2]:
+        f.rename(root / f.name)
+    out = tmp_path / "out"
+    audit_tables = jobs.audit_tables(str(out / "audit"))
+    ledgers = {
+        "process": FileTable(str(out / "process" / "consumed"), jobs.CONSUMED_SCHEMA),
+        "audit": FileTable(str(out / "audit" / "consumed"), jobs.CONSUMED_SCHEMA),
+    }
+
+    def run_audit():
+        jobs.start_audit(
+            spark, jobs.feed_stream(spark, str(root)), *audit_tables, str(out / "audit" / "checkpoint"),
+            "audit_alone", ledger=ledgers["audit"],
+        ).awaitTermination()
+
+    run_audit()
+    files[2].rename(root / files[2].name)
+    run(spark, root, out / "process", ledger=ledgers["process"])
+    run_audit()
+    distinct = len({(r["partition"], r["offset"]) for r in pq.read_table(f"{data_dir}/sf0.01/article_feed.parquet").to_pylist()})
+    for ledger in ledgers.values():
+        assert ledger.read(spark).agg({"messages": "sum"}).first()[0] == distinct
