@@ -358,3 +358,21 @@ def test_commit_anomalies(spark, feed, chunking):
         for r in offsets.commit_anomalies(spark, root).collect()
     }
     assert got == want
+
+
+def test_flag_key_and_encode_follow_the_parse(spark, feed):
+    import json
+
+    root, _ = feed
+    parsed = {(r.partition, r.offset, r.pos): r for r in articles.parse_articles(spark, root).collect()}
+    flagged = {(r.partition, r.offset, r.pos): r for r in articles.mark_processed(spark, root).collect()}
+    keys = {(r.partition, r.offset, r.pos): r.key for r in articles.key_by_article_id(spark, root).collect()}
+    values = {(r.partition, r.offset, r.pos): bytes(r.value).decode("utf-8") for r in articles.encode_messages(spark, root).collect()}
+    assert set(parsed) == set(flagged) == set(keys) == set(values)
+    for k, p in parsed.items():
+        f = flagged[k]
+        assert (f.id, f.title, f.content, f.processed) == (p.id, p.title, p.content, True)
+        assert keys[k] == ("None" if p.id is None else p.id)
+        value = json.loads(values[k])
+        assert list(value) == ["id", "title", "content", "processed"]
+        assert value == {"id": p.id, "title": p.title, "content": p.content, "processed": True}
