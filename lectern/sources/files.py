@@ -89,3 +89,9 @@ def larger_than(spark: SparkSession, paths: list[str], limit: int) -> bool:
         if total > limit:
             return True
     return False
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run made itself, with all it holds."""
+    hpath, fs = _fs(spark, path)
+    fs.delete(hpath, True)
