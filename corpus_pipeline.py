@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.llm import byte_tokens, near_duplicates, quality_rules, secret_scan, source_mixing
+from lectern.llm.batches import bound_batches
 from lectern.staging import RunTables
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -26,13 +27,13 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from ``labels``."""
-    rules = quality_rules.rules_from_labels(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rules = quality_rules.rules_from_labels(docs, bound_batches(spark).read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_rules.keep_good_documents(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares four fifths of its five-word shingles."""
-    with RunTables(spark, "pipeline_near_duplicates", keep=("copies", "again")) as tables:
+    with RunTables(bound_batches(spark), "pipeline_near_duplicates", keep=("copies", "again")) as tables:
         return near_duplicates.keep_one_of_each_group(docs, tables)
 
 
@@ -49,7 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, source, n_tokens, tokens`` of every document."""
-    ranks = byte_tokens.load_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+    ranks = byte_tokens.load_ranks(bound_batches(spark), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     encoded = docs.select("doc_id", "source", byte_tokens.encode_column(ranks)("text").alias("tokens"))
     return encoded.select("doc_id", "source", F.size("tokens").alias("n_tokens"), "tokens")
 

@@ -51,14 +51,14 @@ def encode_column(ranks: Broadcast, pattern: str = SPLIT_PATTERN, piece_chars: i
     """Arrow function: text -> token ids. Null counts as empty; special strings are ordinary text."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = encoding_of(ranks.value, pattern)
-        out = []
-        for text in texts:
-            ids = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(text.as_py() or "", piece_chars)]
-            out.append(np.concatenate(ids).astype(np.int32))
-        offsets = np.cumsum([0, *map(len, out)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(out) if out else np.empty(0, np.int32))
+        for texts in batches:
+            out = [np.empty(0, np.int32)]
+            for text in texts:
+                ids = [encoding.encode_to_numpy(p, disallowed_special=()) for p in pieces(text.as_py() or "", piece_chars)]
+                out.append(np.concatenate(ids).astype(np.int32))
+            yield pa.ListArray.from_arrays(np.cumsum([len(ids) for ids in out], dtype=np.int32), np.concatenate(out))
 
     return encode
 
@@ -67,9 +67,10 @@ def decode_column(ranks: Broadcast):
     """Arrow function: token ids -> the bytes they stand for (null for null ids)."""
 
     @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = encoding_of(ranks.value)
-        texts = [encoding.decode_bytes(i.values.to_numpy().tolist()) if i.is_valid else None for i in ids]
-        return pa.array(texts, pa.binary())
+        for lists in batches:
+            texts = [encoding.decode_bytes(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in lists]
+            yield pa.array(texts, pa.binary())
 
     return decode

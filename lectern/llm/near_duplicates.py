@@ -26,6 +26,8 @@ fewer than one in ten million.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -79,18 +81,20 @@ def signature_column(size: int, bands: int, rows: int):
     """Arrow function: text -> number of shingles, identity of the set, bucket keys (none for an empty set)."""
 
     @F.arrow_udf(SIGNATURE)
-    def signature(texts: pa.Array) -> pa.Array:
-        hashes, donors, out = WordHashes(), donor_ranks(bands * rows), []
-        for text in texts:
-            shingles = shingle_set(text.as_py(), size, hashes)
-            if len(shingles):
-                key = xxhash.xxh3_128_digest(shingles.tobytes())
-                out.append((len(shingles), key, *band_keys(shingles, bands, rows, donors)))
-            else:
-                out.append((0, None, None, None))
+    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hashes, donors = WordHashes(), donor_ranks(bands * rows)
         types = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        columns = [pa.array([row[k] for row in out], kind) for k, kind in enumerate(types)]
-        return pa.StructArray.from_arrays(columns, names=["n", "set_id", "bands", "sketch"])
+        for texts in batches:
+            out = []
+            for text in texts:
+                shingles = shingle_set(text.as_py(), size, hashes)
+                if len(shingles):
+                    key = xxhash.xxh3_128_digest(shingles.tobytes())
+                    out.append((len(shingles), key, *band_keys(shingles, bands, rows, donors)))
+                else:
+                    out.append((0, None, None, None))
+            columns = [pa.array([row[k] for row in out], kind) for k, kind in enumerate(types)]
+            yield pa.StructArray.from_arrays(columns, names=["n", "set_id", "bands", "sketch"])
 
     return signature
 
@@ -99,9 +103,10 @@ def set_column(size: int):
     """Arrow function: text -> its shingle set as sorted hashes."""
 
     @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
+    def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
-        return pa.array([shingle_set(t.as_py(), size, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
+        for texts in batches:
+            yield pa.array([shingle_set(t.as_py(), size, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     return shingles
 

@@ -24,6 +24,7 @@ from lectern.llm import (
     vector_search,
     weak_labels,
 )
+from lectern.llm.batches import bound_batches
 from lectern.session import shared_root
 from lectern.sources.tables import table_path
 from lectern.staging import RunTables
@@ -41,7 +42,7 @@ URL_RULES = (
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return bound_batches(spark).read.parquet(table_path(root, name))
 
 
 def _tokenizer_file(name: str) -> str:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
@@ -61,15 +62,17 @@ def token_count_column(tokenizer_json: Broadcast, known: int = KNOWN_PRE_TOKENS)
     """
 
     @F.arrow_udf("bigint")
-    def token_count(texts: pa.Array) -> pa.Array:
+    def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(tokenizer_json.value)
         special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         cut = regex.compile("|".join(map(regex.escape, special)) or r"(?!)")
-        split, counts, out = regex.compile(SPLIT_PATTERN), PieceCounts(tokenizer, known), []
-        for text in texts:
-            parts = cut.split(text.as_py() or "")
-            frequencies = Counter(pre_token for part in parts for pre_token in split.findall(part))
-            out.append(len(parts) - 1 + sum(n * counts[pre_token] for pre_token, n in frequencies.items()))
-        return pa.array(out, pa.int64())
+        split, counts = regex.compile(SPLIT_PATTERN), PieceCounts(tokenizer, known)
+        for texts in batches:
+            out = []
+            for text in texts:
+                parts = cut.split(text.as_py() or "")
+                frequencies = Counter(pre_token for part in parts for pre_token in split.findall(part))
+                out.append(len(parts) - 1 + sum(n * counts[pre_token] for pre_token, n in frequencies.items()))
+            yield pa.array(out, pa.int64())
 
     return token_count
