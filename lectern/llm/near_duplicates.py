@@ -8,9 +8,9 @@
    set count as one node, so copies cost nothing from here on.
 3. A bucket links its members to one hub, not to each other (a star), so a
    bucket of n members gives n - 1 pairs. Pairs are confirmed on the full
-   sets, and confirmed links joined into components. One bit of each bin's
-   minimum makes a sketch; pairs whose sketches differ in more bits than a pair
-   at the threshold does, by six standard deviations, are not compared.
+   sets, and confirmed links joined into components. Three bits of each
+   bin's minimum make a sketch; pairs whose sketches differ in more bins than a
+   pair at the threshold does, by five standard deviations, are not compared.
 4. A hub need not resemble members that resemble each other. The members of
    buckets that still hold several components are compared by their rarest
    shingles: sets that overlap by a share t have a common shingle among the
@@ -21,18 +21,19 @@
 
 Two documents at the threshold share no bucket with probability
 ``(1 - threshold ** rows) ** bands``: 3e-6 at the defaults; the sketch loses
-fewer than one in ten million.
+about one in a million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lectern.llm.components import connected_components
@@ -43,6 +44,7 @@ BANDS = 42
 ROWS = 6
 THRESHOLD_PERCENT = 80
 COUNTERS = 1 << 20
+SKETCH_BITS = 3
 
 SIGNATURE = "struct<n:bigint,set_id:binary,bands:array<bigint>,sketch:array<bigint>>"
 
@@ -68,8 +70,10 @@ def band_keys(shingles: np.ndarray, bands: int, rows: int, donors: np.ndarray) -
     if len(empty):
         source[empty] = first[donors[np.ix_(empty, filled)].argmin(axis=1)]
     minima = shingles[source]
-    bits = np.zeros(-(-bins // 64) * 64, np.uint8)
-    bits[:bins] = mix(minima + np.arange(bins, dtype=np.uint64)) >> np.uint64(63)
+    bits = np.zeros((SKETCH_BITS, -(-bins // 64) * 64), np.uint8)
+    drawn = mix(minima + np.arange(bins, dtype=np.uint64))
+    for k in range(SKETCH_BITS):
+        bits[k, :bins] = drawn >> np.uint64(63 - k) & np.uint64(1)
     minima = minima.reshape(bands, rows)
     keys = np.arange(bands, dtype=np.uint64)
     for r in range(rows):
@@ -189,9 +193,13 @@ def near_duplicate_groups(
         in_buckets.join(shared.select("bucket", "hub"), "bucket").join(nodes.select("set_id", "n", "sketch"), "set_id"),
     )
     bins = bands * rows
-    differ = (1 - percent / 100) / 2
-    most = int(bins * differ + 6 * (bins * differ * (1 - differ)) ** 0.5)
-    bits = sum(F.bit_count(F.col("sketch")[k].bitwiseXOR(F.col("hub_sketch")[k])) for k in range(-(-bins // 64)))
+    differ = (1 - percent / 100) * (1 - 0.5**SKETCH_BITS)
+    most = int(bins * differ + 5 * (bins * differ * (1 - differ)) ** 0.5)
+    words = -(-bins // 64)
+    bits = F.lit(0)
+    for word in range(words):
+        planes = [F.col("sketch")[k].bitwiseXOR(F.col("hub_sketch")[k]) for k in range(word, SKETCH_BITS * words, words)]
+        bits = bits + F.bit_count(reduce(Column.bitwiseOR, planes))
     close = (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")) & (bits <= most)
 
     hubs = members.where("set_id = hub").select("bucket", F.col("n").alias("hub_n"), F.col("sketch").alias("hub_sketch"))
