@@ -159,9 +159,9 @@ def near_duplicate_groups(
     bands: int = BANDS,
     rows: int = ROWS,
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id``, one row per row of ``docs``.
+    """``doc_id, n_shingles, component_id, text_key``, one row per row of ``docs``.
 
-    ``component_id`` is the smallest id reachable over links. Other columns of
+    ``component_id`` is the smallest id reachable over links, ``text_key`` a hash of the text. Other columns of
     ``docs`` are ignored. Null, empty and blank texts have no shingles, link
     with nothing and are their own component. Every row is a text of its own:
     repeated ids with different texts are compared like any others, and rows
@@ -256,7 +256,7 @@ def near_duplicate_groups(
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     placed = grouped.join(smallest, "root").select("set_id", "component_id")
     return signed.join(placed, "set_id", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"
     )
 
 
@@ -267,10 +267,11 @@ def keep_one_of_each_group(docs: DataFrame, tables: RunTables, **options) -> Dat
     null id are all kept. ``options`` are those of ``near_duplicate_groups``.
     """
     groups = tables.save("groups", near_duplicate_groups(docs, tables, **options).where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    copies = tables.save("copies", groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct())
-    left = docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
-    again = tables.save("again", groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"))
+    row = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    copies = tables.save("copies", groups.where("doc_id != component_id").select(*row).distinct())
+    left = docs.join(copies, same, "left_anti")
+    again = tables.save("again", groups.groupBy(*row).count().where("count > 1").drop("count"))
     if again.isEmpty():
         return left
-    once = left.join(again, F.col("doc_id") == F.col("_id"), "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(again, F.col("doc_id") == F.col("_id"), "left_anti").union(once)
+    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))

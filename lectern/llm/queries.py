@@ -116,7 +116,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of texts that share four fifths of their four-word shingles, and whether it stands for the group."""
     with RunTables(spark, "near_duplicates", keep=("groups",)) as tables:
         groups = near_duplicates.near_duplicate_groups(_table(spark, root, "documents"), tables, shingle_words=4)
-        return tables.save("groups", groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+        return tables.save("groups", groups.drop("text_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

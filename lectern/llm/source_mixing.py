@@ -100,25 +100,26 @@ def mix_sources(
     chunks = total // CHUNK_DOCUMENTS + 1
     slots = tables.save("slots", period_slots(quotas(sizes, weights, period, smoothing)))
     # A source is cut into chunks by a hash; documents are numbered within their chunk, after those of earlier chunks.
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    dealt = named.withColumn("_draw", draw).withColumn("_chunk", F.pmod("_draw", F.lit(chunks)))
-    per_chunk = dealt.groupBy("source", "_chunk").agg(F.count("*").alias("_n"))
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("source").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = per_chunk.select(F.col("source").alias("_source"), F.col("_chunk").alias("_c"), before.alias("_before"))
-    within = F.row_number().over(Window.partitionBy("source", "_chunk").orderBy("_draw", "doc_id"))
-    numbered = dealt.withColumn("_row", within - 1).join(
-        starts, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_chunk") == F.col("_c"))
+    # Columns of documents travel as one, so that none of their names can clash with those below.
+    dealt = named.select(
+        F.struct(*named.columns).alias("doc"), F.col("source").alias("of"), "doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    ).withColumn("chunk", F.pmod("draw", F.lit(chunks)))
+    per_chunk = dealt.groupBy("of", "chunk").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("of").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_chunk.select(
+        F.col("of").alias("starts_of"), F.col("chunk").alias("starts_chunk"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
-    index = F.col("_before") + F.col("_row")
-    turns = slots.select(F.col("source").alias("_of"), F.col("turn").alias("_turn"), "slot", "period")
-    share = slots.groupBy("source").agg(F.first("quota").alias("_quota")).withColumnRenamed("source", "_named")
-    placed = (
-        numbered.withColumn("_index", index)
-        .join(F.broadcast(share), F.col("source").eqNullSafe(F.col("_named")))
-        .withColumn("_block", F.floor(F.col("_index") / block))
-        .join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("_of")) & (F.pmod("_block", "_quota") == F.col("_turn")))
+    within = F.row_number().over(Window.partitionBy("of", "chunk").orderBy("draw", "doc_id"))
+    numbered = (
+        dealt.withColumn("row", within - 1)
+        .join(starts, F.col("of").eqNullSafe(F.col("starts_of")) & (F.col("chunk") == F.col("starts_chunk")))
+        .select("doc", "of", (F.col("before") + F.col("row")).alias("index"))
+        .withColumn("block", F.floor(F.col("index") / block))
     )
-    slot = F.floor(F.col("_block") / F.col("_quota")) * F.col("period") + F.col("slot")
-    return placed.select(
-        *(F.col(c) for c in named.columns), slot.cast("bigint").alias("mix_slot"), F.pmod("_index", F.lit(block)).cast("int").alias("mix_place")
+    turns = slots.withColumnRenamed("source", "turn_of")
+    share = slots.groupBy(F.col("source").alias("share_of")).agg(F.first("quota").alias("turns"))
+    placed = numbered.join(F.broadcast(share), F.col("of").eqNullSafe(F.col("share_of"))).join(
+        F.broadcast(turns), F.col("of").eqNullSafe(F.col("turn_of")) & (F.pmod("block", "turns") == F.col("turn"))
     )
+    slot = F.floor(F.col("block") / F.col("quota")) * F.col("period") + F.col("slot")
+    return placed.select("doc.*", slot.cast("bigint").alias("mix_slot"), F.pmod("index", F.lit(block)).cast("int").alias("mix_place"))
