@@ -45,7 +45,7 @@ def without_leading_space(text="text") -> Column:
 
 def is_blank(text="text") -> Column:
     """Empty, or only JSON white space."""
-    return _col(text).rlike(f"^{JSON_SPACE}*$")
+    return _col(text).rlike(f"^{JSON_SPACE}*\\z")
 
 
 def starts_array(text="text") -> Column:

@@ -16,7 +16,7 @@ MICROS_PER_SECOND = 1_000_000
 
 # ISO date-time with an optional fraction of one to six digits and an
 # optional UTC suffix, as producers write the payload's timestamp field.
-EVENT_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)?$"
+EVENT_TIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(?:Z|\+00:00)?\z"
 
 # Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999 UTC.
 MIN_EPOCH_MILLIS = -62_135_596_800_000
@@ -27,13 +27,19 @@ def _two(c: Column) -> Column:
     return F.lpad(c.cast("string"), 2, "0")
 
 
+def whole_days(micros: Column) -> Column:
+    """Days since the epoch, rounded down, without the rounding of floating-point numbers."""
+    start = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return (start.cast("decimal(20,0)") / F.lit(MICROS_PER_DAY)).cast("long")
+
+
 def iso_utc_text(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.ffffff`` in UTC, without a zone suffix.
 
     Six fraction digits, or none when the time falls on a whole second.
     """
     micros = F.unix_micros(ts)
-    day = F.floor(micros / F.lit(MICROS_PER_DAY))
+    day = whole_days(micros)
     of_day = micros - day * F.lit(MICROS_PER_DAY)
     date_text = F.date_format(F.date_from_unix_date(day.cast("int")), "yyyy-MM-dd")
     hour = F.floor(of_day / F.lit(MICROS_PER_HOUR))
@@ -94,7 +100,7 @@ def hour_start(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(whole_days(F.unix_micros(ts)).cast("int"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -6,67 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lectern.functions.payload import decode_error, decoded_text
-from lectern.session import run_folder
-from lectern.sources.files import larger_than
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
-# Copied positions broadcast to every task at most; a larger copies table is
-# joined with a shuffle instead. About 120 bytes a row, so about 12 MB.
-COPIES_BROADCAST_ROWS = 100_000
-
-# Inputs up to this size are de-duplicated with an ordinary shuffle, which
-# costs less than the extra jobs that find copies from identities alone.
-SMALL_INPUT_BYTES = 1 << 30
-
-ROW_ID = "_rid"
-
-
-def with_row_ids(scan: DataFrame) -> DataFrame:
-    """Add ``_rid``, the row's file and row number, to a file scan.
-
-    It identifies one physical row even among identical copies, so
-    ``distinct_messages`` can pick a copy without moving payloads.
-    """
-    return scan.withColumn(ROW_ID, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
-
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); copies of a message are identical, any may stay.
 
-    A frame with payloads and row ids (see ``with_row_ids``) is handled
-    without shuffling payloads: the identity columns alone are aggregated
-    (partial aggregation map-side, so a message copied a great many times
-    is combined before the shuffle) into a table of copied positions and
-    the copy to keep. That table is written to the shared folder and
-    counted, broadcast if it holds at most ``COPIES_BROADCAST_ROWS`` rows
-    and shuffle-joined otherwise, and every other copy is dropped. Frames
-    without row ids, without payloads, or read from at most
-    ``SMALL_INPUT_BYTES`` of files use an aggregate on the position, also
-    combined map-side: at that size the shuffle costs less than the extra
-    jobs.
+    Copies are combined before the shuffle, so a message copied a great many
+    times costs one row per task. What is selected before this call is all
+    that moves: reports compute their small values first.
     """
-    if ROW_ID not in feed.columns:
-        return feed.dropDuplicates(MESSAGE_ID)
-    if "value" not in feed.columns or not larger_than(feed.sparkSession, feed.inputFiles(), SMALL_INPUT_BYTES):
-        return feed.drop(ROW_ID).dropDuplicates(MESSAGE_ID)
-    copies = (
-        feed.select(*MESSAGE_ID, ROW_ID)
-        .groupBy(*MESSAGE_ID)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(ROW_ID).alias("_keep"))
-        .where(F.col("_n") > 1)
-        .select(*MESSAGE_ID, "_keep")
-    )
-    # Written once to the shared folder: computed a single time, lineage cut,
-    # and its size known before the join is planned.
-    spark = feed.sparkSession
-    path = f"{run_folder(spark, 'copies')}/copies"
-    copies.write.parquet(path)
-    copies = spark.read.schema(copies.schema).parquet(path)
-    side = F.broadcast(copies) if copies.count() <= COPIES_BROADCAST_ROWS else copies
-    joined = feed.join(side, MESSAGE_ID, "left")
-    kept = F.col("_keep").isNull() | (F.col(ROW_ID) == F.col("_keep"))
-    return joined.where(kept).drop("_keep", ROW_ID)
+    return feed.dropDuplicates(MESSAGE_ID)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

@@ -5,10 +5,7 @@ and one hot key or topic partition may hold a third of all rows. These
 helpers split each group into chunks of its ordering value, run the window
 within each chunk, and carry what a chunk needs from earlier chunks through
 a small per-chunk table (one row per chunk), so no task holds more than a
-chunk of any group. Inputs read from at most ``SMALL_INPUT_BYTES`` of files
-use one plain window instead (``chunked=None`` decides by size; pass
-``True`` or ``False`` to choose): there no group can be large, and the
-chunk table's extra shuffles cost more than they save.
+chunk of any group.
 """
 
 from __future__ import annotations
@@ -19,22 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.operators.messages import SMALL_INPUT_BYTES
-from lectern.sources.files import larger_than
-
 # Offsets are unique within a topic partition, so an offset chunk holds at
 # most this many rows of any group.
 DEFAULT_OFFSET_CHUNK = 1 << 20
-# Time chunks of one hour: a group active over days is split into hundreds
-# of chunks, and the per-chunk table stays one row per active hour.
-DEFAULT_TIME_CHUNK_MICROS = 3_600_000_000
-
-
-def use_chunks(df: DataFrame, chunked: bool | None) -> bool:
-    """Whether to split groups into chunks: as asked, or when the input files are large."""
-    if chunked is not None:
-        return chunked
-    return larger_than(df.sparkSession, df.inputFiles(), SMALL_INPUT_BYTES)
+# Time chunks of one minute: a group that holds a large share of all rows over
+# days is split into thousands of chunks, and each group has one row per active
+# minute in the per-chunk table.
+DEFAULT_TIME_CHUNK_MICROS = 60_000_000
 
 
 def _join_chunks(local: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,7 +54,6 @@ def running_max_before(
     order: Sequence[str],
     value: str,
     out: str,
-    chunked: bool | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows earlier in ``order`` within the group.
 
@@ -75,9 +62,6 @@ def running_max_before(
     the in-chunk window and the per-chunk maxima.
     """
     g = list(groups)
-    if not use_chunks(df, chunked):
-        earlier_rows = Window.partitionBy(*g).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.max(value).over(earlier_rows))
     in_chunk = Window.partitionBy(*g, "_chunk").orderBy(*order)
     local = (
         df.withColumn("_chunk", chunk)
@@ -101,7 +85,6 @@ def number_and_next(
     value: str,
     number: str,
     following: str,
-    chunked: bool | None = None,
 ) -> DataFrame:
     """Add ``number`` (1-based position in ``order`` within the group) and
     ``following`` (``value`` of the next row in that order, null for the last).
@@ -110,9 +93,6 @@ def number_and_next(
     per-chunk counts and first rows.
     """
     g = list(groups)
-    if not use_chunks(df, chunked):
-        w = Window.partitionBy(*g).orderBy(*order)
-        return df.withColumn(number, F.row_number().over(w)).withColumn(following, F.lead(value).over(w))
     w = Window.partitionBy(*g, "_chunk").orderBy(*order)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     local = (

@@ -1,71 +1,21 @@
-"""Approximate one-pass summaries for cluster-scale reports.
-
-Heavy keys use a partition-local frequency summary: each task counts its
-keys exactly (vectorised, in Arrow) and keeps only those above ``eps`` of
-its own rows. Dropping a key from a partition undercounts it by at most
-``eps * n_p`` there, so the summed estimate is at most ``eps * n`` below the
-true count and never above it. The summaries shuffled are at most ``1/eps``
-rows per task, whatever the skew.
-"""
+"""Counts of heavy keys and approximate distinct counts for cluster-scale reports."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "is_total boolean, key binary, messages long"
-
-
-def _local_heavy(eps: float):
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted = []
-        total = 0
-        for batch in batches:
-            keys = batch.column("key").drop_null()
-            total += len(keys)
-            if len(keys):
-                vc = pc.value_counts(keys)
-                counted.append(pa.table({"key": vc.field("values"), "n": vc.field("counts")}))
-        keys_out: list = [None]
-        counts_out: list = [total]
-        flags: list = [True]
-        if counted:
-            merged = pa.concat_tables(counted).group_by("key").aggregate([("n", "sum")])
-            kept = merged.filter(pc.greater(merged.column("n_sum"), eps * total))
-            keys_out += kept.column("key").to_pylist()
-            counts_out += kept.column("n_sum").to_pylist()
-            flags += [False] * kept.num_rows
-        yield pa.RecordBatch.from_pydict(
-            {
-                "is_total": pa.array(flags, pa.bool_()),
-                "key": pa.array(keys_out, pa.binary()),
-                "messages": pa.array(counts_out, pa.int64()),
-            }
-        )
 
-    return summarise
+def heavy_keys(messages: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keys carrying at least ``share`` of the keyed messages, with their counts.
 
-
-def heavy_keys(messages: DataFrame, share: float = 0.01, eps: float = 0.0005) -> DataFrame:
-    """Keys carrying at least ``share`` of the keyed messages, with estimated counts.
-
-    Every key at or above ``share * n`` is reported; none below
-    ``(share - 2 * eps) * n``; each estimate is within ``eps * n`` below the
-    true count.
+    Counts are exact: they combine before the shuffle, so a hot key costs one
+    row per task. The total is a single row beside them.
     """
-    summaries = messages.select("key").mapInArrow(_local_heavy(eps), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("messages").alias("messages"))
-    # One row per surviving candidate key: the total is a window over that small table.
-    n = F.max(F.when(F.col("is_total"), F.col("messages"))).over(Window.partitionBy())
-    return (
-        merged.withColumn("_n", n)
-        .where(~F.col("is_total") & (F.col("messages") >= F.lit(share - eps) * F.col("_n")))
-        .select("key", F.col("messages").cast("long"))
-    )
+    keyed = messages.where(F.col("key").isNotNull())
+    total = keyed.agg(F.count("*").alias("_n"))
+    counts = keyed.groupBy("key").agg(F.count("*").alias("messages"))
+    return counts.join(F.broadcast(total), F.col("messages") >= F.lit(share) * F.col("_n")).select("key", "messages")
 
 
 def approx_distinct(df: DataFrame, group: str, value: str, lg_k: int = 14) -> DataFrame:

@@ -12,6 +12,7 @@ from lectern.plans.articles import decoded
 from lectern.plans.processing import preview
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
+from lectern.staging import RunTables
 
 AUDIT_SCHEMA = "partition int, offset bigint, received string, processed_json string"
 
@@ -39,18 +40,24 @@ def _audit_tables(folder: str) -> tuple[FileTable, FileTable]:
     return FileTable(f"{folder}/audit", AUDIT_SCHEMA), FileTable(f"{folder}/rejects", schemas.REJECT)
 
 
+def _audited(spark: SparkSession, root: str) -> tuple[FileTable, FileTable]:
+    """One run of the audit job. Opened messages are staged in the shared folder and read by both tables."""
+    audit, rejects = _audit_tables(run_folder(spark, "audit"))
+    with RunTables(spark, "opened_messages") as tables:
+        staged = tables.save("opened", opened(spark, root))
+        audit.write(opn.audit_records(staged))
+        rejects.write(opn.audit_rejects(staged))
+    return audit, rejects
+
+
 def audit_articles(spark: SparkSession, root: str) -> DataFrame:
     """Run the audit job; returns the audit table as written."""
-    audit, rejects = _audit_tables(run_folder(spark, "audit"))
-    run_audit(opened(spark, root), audit, rejects)
-    return audit.read(spark)
+    return _audited(spark, root)[0].read(spark)
 
 
 def audit_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Run the audit job; returns its rejects table as written."""
-    audit, rejects = _audit_tables(run_folder(spark, "audit"))
-    run_audit(opened(spark, root), audit, rejects)
-    return rejects.read(spark)
+    return _audited(spark, root)[1].read(spark)
 
 
 def mark_processed_open(spark: SparkSession, root: str) -> DataFrame:

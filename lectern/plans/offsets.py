@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lectern import schemas
 from lectern.operators import offsets
-from lectern.operators.messages import ROW_ID
 from lectern.plans.articles import messages
 from lectern.plans.processing import file_sinks, published_records, run_processing
 from lectern.session import run_folder
+from lectern.sources.store import FileTable
 from lectern.sources.tables import read_feed, read_group_offsets
 
 PROCESSOR_GROUP = "article-processor"
@@ -45,10 +45,16 @@ def commit_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return offsets.commit_anomalies(read_group_offsets(spark, root), bounds)
 
 
-def resume_start_offsets(spark: SparkSession, root: str, group_id: str) -> DataFrame:
-    """Per partition, the offset ``group_id`` resumes from (first offset if it never committed)."""
+def resume_start_offsets(spark: SparkSession, root: str, group_id: str, log: FileTable | None = None) -> DataFrame:
+    """Per partition, the offset ``group_id`` resumes from (first offset if it never committed).
+
+    Commits of ``log`` count beside those of the ``group_offsets`` table.
+    """
     bounds = offsets.partition_bounds(messages(spark, root))
-    commits = read_group_offsets(spark, root).where(F.col("group_id") == group_id)
+    commits = read_group_offsets(spark, root)
+    if log is not None:
+        commits = commits.unionByName(log.read(spark))
+    commits = commits.where(F.col("group_id") == group_id)
     latest = offsets.latest_commits(commits)
     joined = bounds.join(latest, "partition", "left")
     in_range = (F.col("committed") >= F.col("first_offset")) & (F.col("committed") <= F.col("end_offset"))
@@ -57,21 +63,25 @@ def resume_start_offsets(spark: SparkSession, root: str, group_id: str) -> DataF
     )
 
 
-def resume_article_processing(spark: SparkSession, root: str, group_id: str = PROCESSOR_GROUP) -> DataFrame:
+def resume_article_processing(spark: SparkSession, root: str, group_id: str = PROCESSOR_GROUP, folder: str | None = None) -> DataFrame:
     """Process only the messages at or after the group's resume position per partition.
 
+    ``folder`` holds the outputs and the group's commit log; runs that share it
+    continue from one another, and one without new messages publishes nothing.
+
     Delivers to the processed topic and the store, then appends the new
     positions to the group's commit log only after both sinks hold the
     output. Returns what was published.
     """
-    starts = resume_start_offsets(spark, root, group_id)
-    feed = read_feed(spark, root, row_ids=True)
+    folder = folder or run_folder(spark, "resume")
+    log = FileTable(f"{folder}/commits", schemas.GROUP_OFFSETS)
+    starts = resume_start_offsets(spark, root, group_id, log)
+    feed = read_feed(spark, root)
     # One row per topic partition: adaptive execution sees its measured
     # size and broadcasts it, or falls back to a shuffle join if it is large.
     pending = feed.join(starts, "partition").where(F.col("offset") >= F.col("start_offset"))
-    folder = run_folder(spark, "resume")
     sinks = file_sinks(folder)
-    run_processing(pending.select(*schemas.ENVELOPE.fieldNames(), ROW_ID), sinks)
+    run_processing(pending.select(*schemas.ENVELOPE.fieldNames()), sinks)
     # Copies share a position, so the largest offset needs no de-duplication.
     commits = offsets.next_commits(pending.select("partition", "offset"), group_id).select(
         "group_id",
@@ -81,7 +91,7 @@ def resume_article_processing(spark: SparkSession, root: str, group_id: str = PR
         F.current_timestamp().alias("committed_at"),
         F.lit(None).cast("string").alias("metadata"),
     )
-    commits.write.mode("append").parquet(f"{folder}/commits")
+    log.write(commits)
     return published_records(sinks.topic.read(spark))
 
 
@@ -101,7 +111,7 @@ def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> D
 
 def backfill_time_range(spark: SparkSession, root: str, start=BACKFILL_FROM, end=BACKFILL_TO) -> DataFrame:
     """Reprocess the messages appended in a time range and replace that range's results."""
-    return backfill(spark, read_feed(spark, root, row_ids=True), run_folder(spark, "backfill"), start, end)
+    return backfill(spark, read_feed(spark, root), run_folder(spark, "backfill"), start, end)
 
 
 # Expected-result SQL (DuckDB dialect) over the tables registered as views under

@@ -34,6 +34,7 @@ from lectern.session import configure, run_folder
 from lectern.sources.store import FileStore, FileTable
 from lectern.sources.tables import read_feed
 from lectern.sources.topics import FileTopic, header_value, source_header
+from lectern.staging import RunTables
 
 PREVIEW_ROWS = 20
 
@@ -145,6 +146,7 @@ def deliver(
         else:
             try:
                 sinks.store.write(docs, batch)
+                retry.clear(spark=docs.sparkSession, batch=batch)
             except Exception as err:
                 log.error("store write failed for batch %s: %s", batch, err)
                 retry.write(docs, batch)
@@ -169,9 +171,8 @@ def run_processing(
     in the shared folder: one row per article record, plus one row per
     unreadable message carrying its bytes and reason. Every sink reads that
     table, so each message is read, decoded and parsed once, and a lost
-    executor costs a re-read rather than a re-parse. With row ids on a
-    large feed (``read_feed(..., row_ids=True)``) copies are dropped
-    without shuffling payloads.
+    executor costs a re-read rather than a re-parse. The staged table is
+    removed when the last sink is done, and after a failure.
     """
     if on_malformed not in ("keep", "reject"):
         raise ValueError(f"on_malformed must be 'keep' or 'reject', not {on_malformed!r}")
@@ -194,25 +195,24 @@ def run_processing(
         "malformed", "error", "_raw",
     )
     staged = mark_processed(rows)
-    path = f"{run_folder(spark, 'records')}/records"
-    staged.write.parquet(path)
-    staged = spark.read.schema(staged.schema).parquet(path)
-    rejects = staged.where(F.col("error").isNotNull()).select(
-        "topic", "partition", "offset", F.col("_raw").alias("value"), "error"
-    )
-    processed = staged.where(F.col("error").isNull())
-    if on_malformed == "reject":
-        rejects = rejects.unionByName(
-            processed.where(F.col("malformed")).select(
-                "topic", "partition", "offset", F.col("_raw").alias("value"), F.lit(MALFORMED).alias("error")
-            )
+    with RunTables(spark, "records") as tables:
+        staged = tables.save("records", staged)
+        rejects = staged.where(F.col("error").isNotNull()).select(
+            "topic", "partition", "offset", F.col("_raw").alias("value"), "error"
         )
-        processed = processed.where(~F.col("malformed"))
-    sinks.rejects.write(rejects, batch)
-    sinks.topic.write(topic_messages(processed), batch)
-    sinks.store.write(to_documents(processed), batch)
-    if preview_rows:
-        preview(processed.drop("_raw", "topic", "error"), preview_rows)
+        processed = staged.where(F.col("error").isNull())
+        if on_malformed == "reject":
+            rejects = rejects.unionByName(
+                processed.where(F.col("malformed")).select(
+                    "topic", "partition", "offset", F.col("_raw").alias("value"), F.lit(MALFORMED).alias("error")
+                )
+            )
+            processed = processed.where(~F.col("malformed"))
+        sinks.rejects.write(rejects, batch)
+        sinks.topic.write(topic_messages(processed), batch)
+        sinks.store.write(to_documents(processed), batch)
+        if preview_rows:
+            preview(processed.drop("_raw", "topic", "error"), preview_rows)
 
 
 def process_articles(spark: SparkSession, root: str) -> DataFrame:
@@ -224,7 +224,7 @@ def process_articles(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     sinks = file_sinks(run_folder(spark, "process_articles"))
-    run_processing(read_feed(spark, root, row_ids=True), sinks)
+    run_processing(read_feed(spark, root), sinks)
     return published_records(sinks.topic.read(spark))
 
 
@@ -237,6 +237,6 @@ def verify_processed_topic(spark: SparkSession, root: str) -> DataFrame:
     """
     configure(spark)
     sinks = file_sinks(run_folder(spark, "verify_processed_topic"))
-    feed = read_feed(spark, root, row_ids=True)
+    feed = read_feed(spark, root)
     run_processing(feed, sinks, preview_rows=0)
     return verify_published(published_records(sinks.topic.read(spark)), processed_messages(feed))

@@ -15,6 +15,7 @@ from lectern.plans.processing import processed_records
 from lectern.session import run_folder
 from lectern.sources.tables import read_store
 
+ARCHIVE_FILES_PER_DAY = 64
 ARCHIVE_SCHEMA = T.StructType([*schemas.DOCUMENT.fields, T.StructField("day", T.DateType())])
 
 
@@ -45,9 +46,14 @@ def export_store_jsonl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_documents(docs: DataFrame, path: str) -> None:
-    """Write documents into day folders, replacing only the days present in ``docs``."""
+    """Write documents into day folders, replacing only the days present in ``docs``.
+
+    Each day is dealt to ``ARCHIVE_FILES_PER_DAY`` tasks by document id, so a task
+    writes few files and a busy day is not one task's work.
+    """
+    part = F.pmod(F.xxhash64("_id"), F.lit(ARCHIVE_FILES_PER_DAY))
     (
-        docs.write.mode("overwrite")
+        docs.repartition("day", part).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(path)

@@ -76,21 +76,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def larger_than(spark: SparkSession, paths: list[str], limit: int) -> bool:
-    """Whether the given files (as listed by ``DataFrame.inputFiles``) hold more than ``limit`` bytes.
-
-    Stops at the first file that takes the total past the limit, so a large
-    input costs a few metadata calls, not one per file.
-    """
-    total = 0
-    for p in paths:
-        hpath, fs = _fs(spark, p)
-        total += fs.getFileStatus(hpath).getLen()
-        if total > limit:
-            return True
-    return False
-
-
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder that the calling run made itself, with all it holds."""
     hpath, fs = _fs(spark, path)

@@ -82,6 +82,13 @@ class FileTable:
         else:
             rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch}")
 
+    def clear(self, spark: SparkSession, batch: str | None) -> None:
+        """Replace what an earlier attempt of ``batch`` left here by no rows."""
+        path = f"{self.path}/batch-{batch}"
+        if batch is not None and folder_has_files(spark, path):
+            earlier = spark.read.parquet(path)
+            spark.createDataFrame([], earlier.schema).write.mode("overwrite").parquet(path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         if self.schema is not None and not folder_has_files(spark, self.path):
             return spark.createDataFrame([], self.schema)

@@ -24,7 +24,7 @@ from lectern.operators.topic import value_digest
 from lectern.plans.articles import decoded
 from lectern.plans.audit import AUDIT_SCHEMA, run_audit
 from lectern.plans.outbox import PUBLISH_AT, publish, published, raw_topic
-from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, processed_records, published_records
+from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, preview, processed_records, published_records
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.streaming.runtime import distinct_stream, read_table_stream, start, tagged
@@ -304,13 +304,5 @@ def preview_articles(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) -
     """
     folder = run_folder(spark, "preview")
     records = processed_records(decode_payloads(distinct_stream(feed_stream(spark, root))))
-    (
-        records.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", str(rows))
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+    start(records, "preview", f"{folder}/checkpoint", lambda batch, _: preview(batch, rows)).awaitTermination()
     return processed_records(decoded(spark, root))

@@ -13,6 +13,9 @@ from lectern.operators.messages import MESSAGE_ID
 from lectern.session import configure
 from lectern.sources.files import is_folder
 
+# A backlog is read in micro-batches of about this size.
+MAX_BYTES_PER_TRIGGER = 64 << 30
+
 log = logging.getLogger("lectern.streaming")
 
 
@@ -29,6 +32,8 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
     folder = f"{root.rstrip('/')}/{name}.parquet"
     if is_folder(spark, folder):
         return reader.parquet(folder)

@@ -1,5 +1,7 @@
 """Plan shape of the processing path: one shuffle, no Python, pruned scans."""
 
+import shutil
+
 from lectern.plans import topic_reports
 from lectern.plans.processing import processed_messages
 from lectern.sources.tables import read_feed
@@ -36,47 +38,14 @@ def test_size_reports_never_shuffle_payloads(spark, data_dir):
         assert all("value#" not in line for line in inputs), inputs
 
 
-def test_processing_with_row_ids_moves_no_payloads(spark, data_dir, monkeypatch):
-    from lectern.operators import messages
-
-    monkeypatch.setattr(messages, "SMALL_INPUT_BYTES", 0)
-    df = processed_messages(read_feed(spark, f"{data_dir}/sf0.01", row_ids=True))
-    plan = plan_text(df)
-    assert "Exchange hashpartitioning" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert df.count() == processed_messages(read_feed(spark, f"{data_dir}/sf0.01")).count()
-
-
-def test_large_copies_table_falls_back_to_a_shuffle_join(spark, data_dir, monkeypatch):
-    from lectern.operators import messages
-
-    root = f"{data_dir}/odd"
-    monkeypatch.setattr(messages, "SMALL_INPUT_BYTES", 0)
-    broadcast = sorted(map(tuple, processed_messages(read_feed(spark, root, row_ids=True)).collect()))
-    monkeypatch.setattr(messages, "COPIES_BROADCAST_ROWS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        df = processed_messages(read_feed(spark, root, row_ids=True))
-        assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
-        assert sorted(map(tuple, df.collect())) == broadcast
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert sorted(map(tuple, processed_messages(read_feed(spark, root)).collect())) == broadcast
-
-
-def test_small_inputs_use_an_ordinary_shuffle(spark, data_dir):
-    plan = plan_text(processed_messages(read_feed(spark, f"{data_dir}/sf0.01", row_ids=True)))
+def test_processing_shuffles_each_message_once(spark, data_dir):
+    plan = plan_text(processed_messages(read_feed(spark, f"{data_dir}/sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "BroadcastHashJoin" not in plan
 
 
-def test_both_ways_of_dropping_copies_agree(spark, data_dir, monkeypatch):
-    from lectern.operators import messages
-    from lectern.plans import articles, audit
-    from tests.compare import rows_of
+def test_folder_names_with_a_space(spark, data_dir, tmp_path):
+    from lectern.plans import articles
 
-    root = f"{data_dir}/odd"
-    jobs = [articles.parse_articles, articles.read_article_feed, articles.quarantine_unreadable_messages, audit.mark_processed_open]
-    shuffled = [rows_of(job(spark, root)) for job in jobs]
-    monkeypatch.setattr(messages, "SMALL_INPUT_BYTES", 0)
-    assert [rows_of(job(spark, root)) for job in jobs] == shuffled
+    root = tmp_path / "two words"
+    shutil.copytree(f"{data_dir}/sf0.001", root)
+    assert articles.parse_articles(spark, str(root)).count() == articles.parse_articles(spark, f"{data_dir}/sf0.001").count()
