@@ -124,8 +124,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     ratios = secret_scan.learn_log_ratios(secret_scan.training_strings(docs))
     found = secret_scan.with_secret_spans(docs.select("doc_id", "text"), ratios)
-    kinds = [
-        F.size(F.filter("base_spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KINDS
-    ]
+
+    def count(kind: str):
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     base = F.sha2(secret_scan.spans_text(F.col("base_spans")), 256).alias("base_sha256")
-    return found.select("doc_id", *kinds, base, secret_scan.spans_text(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, secret_scan.KINDS), base, secret_scan.spans_text(F.col("spans")).alias("spans"))

@@ -136,7 +136,7 @@ def score_documents(docs: DataFrame, sample: int = TRAINING_DOCUMENTS, least: fl
 
     ``label_good`` is the labellers' joint verdict and ``score`` the scorer's, both
     chances of a good document; ``kept`` means that their mean is ``least`` or more. Labellers
-    learn from all documents, the scorer from ``sample`` at most. Null and empty texts count as
+    learn from all documents, the scorer from about ``sample`` of them, and never more than twice that. Null and empty texts count as
     texts without words. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -148,7 +148,9 @@ def score_documents(docs: DataFrame, sample: int = TRAINING_DOCUMENTS, least: fl
     good = spark.createDataFrame(
         [(v, float(g)) for v, g in zip(patterns.tolist(), model.good(patterns))], "votes array<int>, label_good double"
     )
-    drawn = docs.where("text != ''").select("text").orderBy(F.xxhash64("text")).limit(sample)
+    # Drawn by a hash; the limit only matters where very many rows are the same.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    drawn = docs.where("text != ''").where(place * max(int(table["count"].to_numpy().sum()), 1) < sample).select("text").limit(2 * sample)
     rows = (
         drawn.select("text", stats_column()("text").alias("s")).select("text", "s.*").select("text", votes().alias("votes"))
         .join(F.broadcast(good), "votes").select("label_good", triples_column()("text").alias("vector")).toArrow()

@@ -34,3 +34,11 @@ def test_pipeline_over_odd_rows(spark, data_dir):
     done = corpus_pipeline.run(spark, f"{data_dir}/odd")
     assert 0 < done.count() < docs.count()
     assert done.where("n_tokens != size(tokens)").count() == 0
+
+
+def test_secret_counts_follow_the_spans(spark, data_dir):
+    rows = queries.document_secrets(spark, f"{data_dir}/sf0.01").collect()
+    assert sum(r.n_assign for r in rows) > 0
+    for r in rows:
+        for kind in ("assign", "access", "hex"):
+            assert r[f"n_{kind}"] == r.spans.count(f"{kind}:")
