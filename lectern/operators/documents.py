@@ -33,6 +33,19 @@ def reconcile(new: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.select("_id", status.alias("status"))
 
 
+def without_deleted(stored: DataFrame, messages: DataFrame) -> DataFrame:
+    """The stored documents whose article was not deleted in the topic.
+
+    A key is deleted when its latest message (by time stamp, then partition and
+    offset) has no value. Keys equal article ids byte for byte; messages without
+    a key delete nothing and documents without an id always stay. Copies of a message change nothing.
+    """
+    latest = F.max(F.struct("timestamp", "partition", "offset", F.col("value").isNull().alias("deleted")))
+    deleted = messages.where("key IS NOT NULL").groupBy("key").agg(latest.alias("latest")).where("latest.deleted")
+    keys = deleted.select(F.col("key").cast("binary").alias("key"))
+    return stored.join(keys, F.col("id").cast("binary") == F.col("key"), "left_anti")
+
+
 def json_lines(documents: DataFrame) -> DataFrame:
     """Each document as one JSON object line, nulls explicit, newlines escaped."""
     return documents.select("_id", message_json(*DOC_FIELDS).alias("line"))

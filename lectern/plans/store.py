@@ -13,11 +13,22 @@ from lectern.operators.articles import to_documents
 from lectern.plans.articles import decoded
 from lectern.plans.processing import processed_records
 from lectern.session import run_folder
-from lectern.sources.tables import read_store
+from lectern.sources.tables import read_feed, read_store
 
 ARCHIVE_FILES_PER_DAY = 64
 ARCHIVE_SCHEMA = T.StructType([*schemas.DOCUMENT.fields, T.StructField("day", T.DateType())])
 
+REMAINING_DOCUMENTS_SQL = """
+WITH m AS (
+  SELECT key, value IS NULL AS deleted,
+         row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM article_feed WHERE key IS NOT NULL
+)
+SELECT _id, id, title, content, processed
+FROM stored_articles
+WHERE id IS NULL OR encode(id) NOT IN (SELECT key FROM m WHERE rn = 1 AND deleted)
+"""
+
 
 def new_documents(spark: SparkSession, root: str) -> DataFrame:
     """Store documents of the processed records of the raw topic dump."""
@@ -26,9 +37,18 @@ def new_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_documents_into_store(spark: SparkSession, root: str) -> DataFrame:
     """Merge the processed documents into the store snapshot by ``_id`` and write the new snapshot."""
-    merged = documents.merge(read_store(spark, root), new_documents(spark, root))
+    return _new_snapshot(spark, documents.merge(read_store(spark, root), new_documents(spark, root)))
+
+
+def apply_deletions_to_store(spark: SparkSession, root: str) -> DataFrame:
+    """Remove the documents of articles deleted in the raw topic and write the new snapshot."""
+    return _new_snapshot(spark, documents.without_deleted(read_store(spark, root), read_feed(spark, root)))
+
+
+def _new_snapshot(spark: SparkSession, store: DataFrame) -> DataFrame:
+    """Write a whole store as a new snapshot, which readers then take instead of the old one."""
     path = f"{run_folder(spark, 'store_snapshot')}/stored_articles"
-    merged.write.parquet(path)
+    store.write.parquet(path)
     return spark.read.schema(schemas.DOCUMENT).parquet(path)
 
 

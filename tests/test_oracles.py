@@ -2,7 +2,7 @@
 
 import pytest
 
-from lectern.plans import articles, offsets, outbox, topic_reports
+from lectern.plans import articles, offsets, outbox, store, topic_reports
 from tests.compare import diff, duckdb_rows, rows_of
 
 TABLES = ["article_feed", "group_offsets", "article_outbox", "stored_articles", "article_phrases"]
@@ -21,6 +21,7 @@ JOBS = {
     "payload_sizes": (topic_reports.payload_size_profile, topic_reports.PAYLOAD_SIZES_SQL),
     "resume_positions": (offsets.resume_positions, offsets.RESUME_POSITIONS_SQL),
     "group_lag": (offsets.consumer_group_lag, offsets.GROUP_LAG_SQL),
+    "remaining_documents": (store.apply_deletions_to_store, store.REMAINING_DOCUMENTS_SQL),
     "stamp_text": (outbox.stamp_articles, outbox.STAMP_TEXT_SQL),
     "duplicate_submissions": (outbox.outbox_duplicate_submissions, outbox.DUPLICATE_SUBMISSIONS_SQL),
 }
