@@ -17,7 +17,8 @@
    first ``n - ceil(t * n) + 1`` of each, in any order that all sets share.
    Taking rare shingles first keeps these lists of sets short. A pair is also
    left out if too few shingles follow its first common one. Every other pair
-   is confirmed, so none is left undecided.
+   is confirmed, so none is left undecided. Each listed shingle carries a few of
+   those before it: a pair that shares one of them has been found there already.
 
 Two documents at the threshold share no bucket with probability
 ``(1 - threshold ** rows) ** bands``: 3e-6 at the defaults; the sketch loses
@@ -45,6 +46,7 @@ ROWS = 6
 THRESHOLD_PERCENT = 80
 COUNTERS = 1 << 20
 SKETCH_BITS = 3
+EARLIER_SHINGLES = 8
 
 SIGNATURE = "struct<n:bigint,set_id:binary,bands:array<bigint>,sketch:array<bigint>>"
 
@@ -240,14 +242,21 @@ def near_duplicate_groups(
     counts = np.zeros(COUNTERS, np.int64)
     counts[held["slot"].to_numpy()] = held["count"].to_numpy()
     rarest = rarest_column(docs.sparkSession.sparkContext.broadcast(counts), percent)
-    listed = tables.save("rarest", still.select("set_id", "n", "sketch", "root", F.posexplode(rarest("shingles")).alias("place", "shingle")))
-    others = listed.select("shingle", *(F.col(c).alias(f"hub_{c}") for c in ("set_id", "n", "sketch", "root", "place")))
+
+    def entry(shingle: Column, place: Column) -> Column:
+        first = F.greatest(place - EARLIER_SHINGLES, F.lit(0))
+        return F.struct(place.alias("place"), shingle.alias("shingle"), F.slice("rarest", first + 1, place - first).alias("earlier"))
+
+    by_set = still.select("set_id", "n", "sketch", "root", rarest("shingles").alias("rarest"))
+    listed = tables.save("rarest", by_set.select("set_id", "n", "sketch", "root", F.inline(F.transform("rarest", entry))))
+    others = listed.select("shingle", *(F.col(c).alias(f"hub_{c}") for c in ("set_id", "n", "sketch", "root", "place", "earlier")))
     # Sets whose first common shingle this is share it and at most what follows it in both.
     ahead = F.least(F.col("n") - F.col("place"), F.col("hub_n") - F.col("hub_place"))
     enough = 100 * ahead >= percent * (F.col("n") + F.col("hub_n") - ahead)
+    found_before = F.arrays_overlap("earlier", "hub_earlier")
     more = tables.save(
         "pairs_1",
-        listed.join(others, "shingle").where("set_id < hub_set_id and root != hub_root").where(close & enough)
+        listed.join(others, "shingle").where("set_id < hub_set_id and root != hub_root").where(close & enough & ~found_before)
         .select(F.col("set_id").alias("a"), F.col("hub_set_id").alias("b")).distinct(),
     )
     roots = connected_components(links.union(confirmed(more)), tables, "all")
