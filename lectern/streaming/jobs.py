@@ -23,10 +23,11 @@ from lectern.operators.messages import decode_payloads
 from lectern.operators.topic import value_digest
 from lectern.plans.articles import decoded
 from lectern.plans.audit import AUDIT_SCHEMA, run_audit
-from lectern.plans.outbox import PUBLISH_AT, publish, published, raw_topic
+from lectern.plans.outbox import GENERATED_ROWS, GENERATOR_SEED, PUBLISH_AT, publish, published, raw_topic
 from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, preview, processed_records, published_records
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
+from lectern.sources.tables import read_phrases
 from lectern.streaming.runtime import distinct_stream, read_table_stream, start, tagged
 
 CONSUMED_SCHEMA = "partition int, messages long"
@@ -297,6 +298,32 @@ def publish_outbox_stream(spark: SparkSession, root: str, at: datetime = PUBLISH
     return published(spark, topic, "outbox_id")
 
 
+def generate_articles_stream(
+    spark: SparkSession,
+    root: str,
+    n: int = GENERATED_ROWS,
+    seed: int = GENERATOR_SEED,
+    rows_per_batch: int = GENERATED_ROWS // 4,
+    folder: str | None = None,
+) -> DataFrame:
+    """Publish random articles to the raw topic, ``rows_per_batch`` per trigger; returns rows 1 to ``n`` as published.
+
+    The stream has no end: each trigger here runs it once more from its checkpoint, until
+    ``n`` rows are due. The rows are those of ``generate_articles`` for the same seed.
+    """
+    folder = folder or run_folder(spark, "generate_stream")
+    topic = raw_topic(folder)
+
+    def write(batch: DataFrame, tag: str) -> None:
+        publish(outbox_ops.raw_messages(batch, F.current_timestamp()), topic, "row", tag)
+
+    for _ in range(-(-n // rows_per_batch)):
+        articles = outbox_ops.generate_stream(spark, read_phrases(spark, root), rows_per_batch, seed)
+        start(articles, "generate_articles", f"{folder}/checkpoint", write).awaitTermination()
+    article = F.from_json("value", "id string, title string, content string").alias("article")
+    return published(spark, topic, "row").where(F.col("row") <= n).select("row", article).select("row", "article.*")
+
+
 def preview_articles(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Print processed records of each micro-batch on the console, untruncated.
 

@@ -279,3 +279,16 @@ def test_one_subscriber_restarts_alone(spark, tmp_path, data_dir):
     distinct = len({(r["partition"], r["offset"]) for r in pq.read_table(f"{data_dir}/sf0.01/article_feed.parquet").to_pylist()})
     for ledger in ledgers.values():
         assert ledger.read(spark).agg({"messages": "sum"}).first()[0] == distinct
+
+
+def test_random_articles_continue_from_the_checkpoint(spark, data_dir, tmp_path):
+    from lectern.plans.outbox import generate_articles
+    from lectern.streaming.jobs import generate_articles_stream
+
+    root, folder = f"{data_dir}/sf0.01", str(tmp_path)
+    assert rows_of(generate_articles_stream(spark, root, 250, 7, 100, folder)) == rows_of(generate_articles(spark, root, 250, 7))
+    again = generate_articles_stream(spark, root, 400, 7, 200, str(tmp_path / "other"))
+    assert rows_of(again) == rows_of(generate_articles(spark, root, 400, 7))
+    # Further triggers on the first folder repeat none of its rows.
+    generate_articles_stream(spark, root, 100, 7, 100, folder)
+    assert rows_of(generate_articles_stream(spark, root, 100, 7, 100, folder)) == rows_of(generate_articles(spark, root, 100, 7))
