@@ -7,7 +7,8 @@
 5. ``tokens``           texts become token ids
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it
-kept, and returns the columns of ``documents``; the last returns token ids.
+kept, and returns the columns of ``documents``; the last returns token ids and each
+document's position in the mixed order, since a table of several files keeps no order.
 ``run`` applies them to ``documents.parquet`` and writes each result as Parquet.
 """
 
@@ -17,6 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from lectern.llm import byte_tokens, near_duplicates, quality_rules, secret_scan, source_mixing
 from lectern.llm.batches import bound_batches
@@ -48,11 +50,26 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         return source_mixing.mix_sources(docs, tables).orderBy("mix_slot", "mix_place").drop("mix_slot", "mix_place")
 
 
+def with_positions(docs: DataFrame) -> DataFrame:
+    """``docs``, read from a table that Spark wrote in sorted order, with ``position``: each row's place in that order, from 0.
+
+    Spark reads large files first. The order written is that of the numbers in the file names, and of the rows in each file.
+    """
+    files = docs.groupBy(F.col("_metadata.file_name").alias("of_file")).agg(F.count("*").alias("n"))
+    numbers = [F.regexp_extract("of_file", pattern, 1).try_cast("bigint") for pattern in (r"^part-(\d+)", r"[-.]c(\d+)\.")]
+    earlier = Window.orderBy(*numbers, "of_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("of_file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    rows = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    placed = rows.join(F.broadcast(starts), F.col("file") == F.col("of_file"))
+    return placed.select(*docs.columns, (F.col("start") + F.col("row")).alias("position"))
+
+
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, source, n_tokens, tokens`` of every document."""
+    """``doc_id, source, position, n_tokens, tokens`` of every document; sorting by ``position`` gives the order of ``docs`` as written."""
     ranks = byte_tokens.load_ranks(bound_batches(spark), os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    encoded = docs.select("doc_id", "source", byte_tokens.encode_column(ranks)("text").alias("tokens"))
-    return encoded.select("doc_id", "source", F.size("tokens").alias("n_tokens"), "tokens")
+    placed = with_positions(docs.select("doc_id", "source", "text"))
+    encoded = placed.select("doc_id", "source", "position", byte_tokens.encode_column(ranks)("text").alias("tokens"))
+    return encoded.select("doc_id", "source", "position", F.size("tokens").alias("n_tokens"), "tokens")
 
 
 STAGES = [
