@@ -94,15 +94,23 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
 def labelled_text(docs: DataFrame, chars: int = TRAINING_CHARS, excerpt: int = EXCERPT_CHARS) -> dict[str, str]:
     """At most about ``chars`` characters per language of ``docs`` (text, lang), from many documents.
 
-    Documents are drawn by a hash of their text; each gives one excerpt.
+    Texts are drawn by their hash, so the share to draw goes by a language's
+    different texts and not by its copies. Each gives an excerpt from a place
+    that its hash picks, or several where a language has few texts.
     """
-    known = docs.where("lang IS NOT NULL AND text != ''")
+    known = docs.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("text").alias("hash"))
     wanted = -(-chars // excerpt) * 2
-    share = known.groupBy("lang").agg((F.lit(wanted) / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    drawn = known.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", place.alias("place"), F.substring("text", 1, excerpt).alias("text"))
+    sizes = known.groupBy("lang").agg(F.count_distinct("hash").alias("texts"))
+    place = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
+    drawn = known.join(F.broadcast(sizes), "lang").where(place < F.lit(wanted) / F.col("texts"))
+    last = F.greatest(F.length("text") - excerpt, F.lit(0))
+    starts = F.transform(F.sequence(F.lit(0), F.ceil(last / excerpt).cast("int")), lambda k: F.least(k * excerpt, last))
+    picked = F.array_sort(F.transform(starts, lambda start: F.struct(F.xxhash64("hash", start).alias("draw"), start.alias("start"))))
+    each = F.ceil(F.lit(wanted) / F.col("texts")).cast("int")
+    excerpts = drawn.select("lang", place.alias("place"), "text", F.posexplode(F.slice(picked, F.lit(1), each)).alias("turn", "at"))
+    cut = excerpts.select("lang", "turn", "place", F.substring("text", F.col("at.start") + 1, F.lit(excerpt)).alias("text"))
     out: dict[str, str] = {}
-    for row in drawn.distinct().orderBy("place", "text").toLocalIterator():
+    for row in cut.distinct().orderBy("turn", "place", "text").toLocalIterator():
         if len(out.setdefault(row["lang"], "")) < chars:
             out[row["lang"]] += row["text"] + "\n"
     return out

@@ -139,6 +139,17 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert [r.p for r in got] == ["und", "und", "und", "x", "y"]
 
 
+def test_training_text_of_languages_made_up_of_copies(spark):
+    # Made-up languages: each has ten texts under one long header, and 500 copies of each text.
+    texts = [(lang, "header " * 100 + f"{lang}{k} " * 1000) for lang in ("xa", "xb", "xc", "xd") for k in range(10)]
+    docs = spark.createDataFrame(texts, "lang string, text string").crossJoin(spark.range(500)).drop("id")
+    learned = language_id.labelled_text(docs)
+    assert sorted(learned) == ["xa", "xb", "xc", "xd"]
+    for lang, text in learned.items():
+        assert 29_000 < len(text) < 31_000
+        assert all(f"{lang}{k} " in text for k in range(10))
+
+
 @pytest.mark.parametrize("weights", [None, {"big": 0.5, "mid": 0.3, "small": 0.2}])
 def test_mixing_keeps_to_weights(spark, weights):
     rows = [(i, "big" if i % 3 == 0 else "mid" if i % 3 == 1 else None if i % 50 == 2 else "small") for i in range(3000)]
