@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents, vectors or pages:
 * ``url_filter``       page verdicts from host rules and boosted trees
 * ``near_duplicates``  groups of near-identical documents
 * ``secret_scan``      spans that look like credentials
+* ``phrase_mining``    phrases whose words occur together out of proportion
+* ``hard_negatives``   vectors of another label that score nearly as high as a positive
+* ``repeated_passages``  texts without the passages that other texts had before
 
 ``queries`` applies each to its whole table in a folder of Parquet tables.
 """

@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from lectern.llm import (
     byte_tokens,
+    hard_negatives,
     language_id,
     near_duplicates,
+    phrase_mining,
     quality_rules,
+    repeated_passages,
     secret_scan,
     source_mixing,
     token_counts,
@@ -130,3 +133,22 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
     base = F.sha2(secret_scan.spans_text(F.col("base_spans")), 256).alias("base_sha256")
     return found.select("doc_id", *map(count, secret_scan.KINDS), base, secret_scan.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words occur together most out of proportion."""
+    with RunTables(bound_batches(spark), "document_collocations", keep=("found",)) as tables:
+        return tables.save("found", phrase_mining.collocations(_table(spark, root, "documents"), tables))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words, how many of them repeat an earlier passage, and a digest of the rest."""
+    with RunTables(bound_batches(spark), "documents_without_repeats", keep=("left",)) as tables:
+        left = repeated_passages.without_repeats(_table(spark, root, "documents"), tables)
+        return tables.save("left", left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def hard_negatives_of_every_100th(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the rows of ``vectors`` (vec_id, label, embedding) whose id is divisible by 100."""
+    with RunTables(bound_batches(vectors.sparkSession), "hard_negatives", keep=("mined",)) as tables:
+        return tables.save("mined", hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"), tables))
