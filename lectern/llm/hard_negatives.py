@@ -12,7 +12,6 @@ skipped with all they hold; points of leaves are scored exactly, in integers.
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +27,13 @@ from lectern.staging import RunTables
 POSITIVES = 5
 NEGATIVES = 5
 LOW_PERCENT, HIGH_PERCENT = 80, 100
-BLOCK_VECTORS = 2048
+BLOCK_VECTORS = 4096
 ANCHORS_PER_TASK = 512
 LEAF_POINTS = 48
 # Radii shrink by this factor from one level to the next.
-SHRINK = 0.7
+SHRINK = 0.85
 
-FOUND = "array<struct<query:int,vec_id:bigint,score:bigint>>"
+FOUND = "array<struct<query:int,part:int,vec_id:bigint,score:bigint>>"
 
 
 @dataclass
@@ -101,6 +100,7 @@ class Candidates:
         # Products of small integers are exact in floating point too, and faster.
         self.floats, self.peak = self.values.astype(float), float(np.abs(values).max(initial=0)) * values.shape[1]
         self.first, self.last = (np.array([getattr(n, end) for n in tree.nodes], int) for end in ("first", "last"))
+        self.inner = np.array([len(n.children) > 0 for n in tree.nodes], bool)
 
     def _scored(self, leaves: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of all points of ``leaves`` and their exact scores."""
@@ -110,32 +110,41 @@ class Candidates:
             return places, (self.floats[places] @ query.astype(float)).astype(np.int64)
         return places, self.values[places] @ query
 
-    def best(self, query: np.ndarray, own: int, label: int, same: bool, low: float, high: float, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best ``(-score, id)`` with a score from ``low`` to ``high`` and the same or another label, ties to smaller ids.
+    def best(self, query: np.ndarray, own: int, label: int, same: bool, low: np.ndarray, high: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each range of scores from ``low`` to ``high``, the places of its ``k`` best points of the same or another label, and their scores.
 
-        Opens the most promising node first, then the next two, four and so on: where bounds say little, many are due anyway.
+        One descent serves all ranges. It opens the most promising node first, then the next 4, 16 and so on: where bounds say little,
+        many are due anyway. Ties go to smaller ids.
         """
-        tree, found, q = self.tree, [], query.astype(float)
-        norm, worst, take = float(np.sqrt(q @ q)), -np.inf, 1
-        nodes: list[tuple[float, int]] = []
-        fresh = np.arange(min(len(tree.nodes), 1))
-        while len(fresh) or nodes:
-            middle, spread = tree.centres[fresh] @ q, norm * tree.radii[fresh] + 1e-3
-            wanted = (middle + spread >= max(low, worst)) & (middle - spread <= high)
-            for entry in zip((-middle - spread)[wanted].tolist(), fresh[wanted].tolist()):
-                heapq.heappush(nodes, entry)
-            chosen = [heapq.heappop(nodes) for _ in range(min(take, len(nodes)))]
-            chosen = [number for upper, number in chosen if -upper >= worst]
-            if not chosen:
-                break
-            take *= 2
-            fresh = np.concatenate([tree.nodes[n].children for n in chosen])
-            places, scores = self._scored(np.array([n for n in chosen if not len(tree.nodes[n].children)], int), query)
-            fits = (scores >= max(low, worst)) & (scores <= high) & ((self.labels[places] == label) == same) & (self.ids[places] != own)
-            if fits.any():
-                found = sorted([*found, *zip((-scores[fits]).tolist(), self.ids[places[fits]].tolist())])[:k]
-                worst = -found[-1][0] if len(found) == k else worst
-        return found
+        tree, q = self.tree, query.astype(float)
+        norm, take, least = float(np.sqrt(q @ q)), 1, low.copy()
+        places, scores = np.empty(0, int), np.empty(0, np.int64)
+        best = [places] * len(low)
+        # Open nodes and the highest score each may hold.
+        nodes, upper = np.arange(min(len(tree.nodes), 1)), np.full(1, np.inf)
+        while len(nodes):
+            nodes, upper = nodes[upper >= least.min()], upper[upper >= least.min()]
+            order = np.argsort(-upper)
+            chosen, nodes, upper = nodes[order[:take]], nodes[order[take:]], upper[order[take:]]
+            take *= 4
+            inner = [tree.nodes[n].children for n in chosen.tolist() if self.inner[n]]
+            if inner:
+                fresh = np.concatenate(inner)
+                middle, spread = tree.centres[fresh] @ q, norm * tree.radii[fresh] + 1e-3
+                wanted = middle - spread <= high.max()
+                nodes, upper = np.concatenate([nodes, fresh[wanted]]), np.concatenate([upper, (middle + spread)[wanted]])
+            new, found = self._scored(chosen[~self.inner[chosen]], query)
+            fits = (found >= least.min()) & (found <= high.max()) & ((self.labels[new] == label) == same) & (self.ids[new] != own)
+            if not fits.any():
+                continue
+            places, scores = np.concatenate([places, new[fits]]), np.concatenate([scores, found[fits]])
+            order = np.lexsort((self.ids[places], -scores))
+            places, scores = places[order], scores[order]
+            best = [np.flatnonzero((scores >= lo) & (scores <= hi))[:k] for lo, hi in zip(low, high)]
+            least = np.array([max(lo, scores[at[-1]]) if len(at) == k else lo for lo, at in zip(low, best)])
+            kept = np.unique(np.concatenate(best))
+            places, scores, best = places[kept], scores[kept], [np.searchsorted(kept, at) for at in best]
+        return [np.stack([places[at], scores[at]]) for at in best]
 
 
 def _unpacked(rows) -> tuple[np.ndarray, ...]:
@@ -145,29 +154,31 @@ def _unpacked(rows) -> tuple[np.ndarray, ...]:
 
 
 def search_column(k: int, same: bool):
-    """Arrow function: block of candidates, block of queries -> the ``k`` best candidates of each query.
+    """Arrow function: block of candidates, block of queries -> the ``k`` best candidates of each query and range.
 
-    A query has a vector with id and label, and the range of scores it wants (null for no limit).
+    A query has a vector with id and label, and the ranges of scores it wants (null for no limit).
     """
-    kind = pa.struct([("query", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    names, kinds = ("query", "part", "vec_id", "score"), (pa.int32(), pa.int32(), pa.int64(), pa.int64())
 
     def answers(candidates: pa.Array, queries: pa.Array, trees: dict[bytes, Candidates]) -> pa.Array:
-        out, ends = [], [0]
+        out, ends = [np.empty((4, 0), np.int64)], [0]
         for block, asked in zip(candidates, queries):
             rows = _unpacked(block)
             name = rows[0].tobytes()
             if name not in trees:
                 trees.clear()
                 trees[name] = Candidates(*rows)
-            known = trees[name]
-            low = asked.values.field("low").fill_null(-(1 << 62)).to_numpy()
-            high = asked.values.field("high").fill_null(1 << 62).to_numpy()
-            numbers = asked.values.field("query").to_numpy()
-            for n, own, label, query, least, most in zip(numbers, *_unpacked(asked), low, high):
-                out += [(n, vec_id, -score) for score, vec_id in known.best(query, own, label, same, least, most, k)]
-            ends.append(len(out))
-        columns = list(zip(*out)) or [[], [], []]
-        found = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind))
+            known, ranges = trees[name], asked.values.field("ranges")
+            low = ranges.flatten().field("low").fill_null(-(1 << 62)).to_numpy()
+            high = ranges.flatten().field("high").fill_null(1 << 62).to_numpy()
+            begins = np.cumsum([0, *ranges.value_lengths().to_pylist()])
+            for n, (own, label, query) in enumerate(zip(*_unpacked(asked))):
+                part = slice(begins[n], begins[n + 1])
+                for r, (places, scores) in enumerate(known.best(query, own, label, same, low[part], high[part], k)):
+                    out.append(np.stack([np.full(len(places), n), np.full(len(places), r), known.ids[places], scores]))
+            ends.append(sum(found.shape[1] for found in out))
+        columns = np.concatenate(out, axis=1)
+        found = pa.StructArray.from_arrays([pa.array(c).cast(kind) for c, kind in zip(columns, kinds)], names=list(names))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)
 
     @F.arrow_udf(FOUND)
@@ -188,18 +199,22 @@ def _blocks(rows: DataFrame, size: int, name: str, *columns: str) -> DataFrame:
     return gathered.select("length", name)
 
 
-def _searched(candidates: DataFrame, queries: DataFrame, tables: RunTables, name: str, k: int, same: bool, *keys: str) -> DataFrame:
-    """``keys, rank, found_id, score``: the ``k`` best of all blocks for each row of ``queries`` (keys, vec_id, label, v, low, high)."""
-    # Queries are numbered within their block, so that a block's answer names them by a small number.
-    asked = _blocks(queries, ANCHORS_PER_TASK, "asked", *keys).withColumn("asked", F.array_sort("asked"))
-    numbered = F.transform("asked", lambda q, i: F.struct(i.alias("query"), *(q[c].alias(c) for c in queries.columns)))
-    asked = tables.save(name, asked.select("length", numbered.alias("asked")))
+def _searched(candidates: DataFrame, queries: DataFrame, tables: RunTables, name: str, k: int, same: bool) -> DataFrame:
+    """``anchor_id, positive_id, positive_score, found_id, score, rank``: the ``k`` best of all blocks for each range of each row of ``queries``.
+
+    These have ``vec_id, label, v, ranges``, a range being (low, high, positive_id, positive_score).
+    """
+    asked = tables.save(name, _blocks(queries, ANCHORS_PER_TASK, "asked", "vec_id"))
     # A stated share of the rows asks all of them, block by block.
     pairs = candidates.crossJoin(asked.withColumnRenamed("length", "l")).where("length = l")
     found = pairs.select("asked", F.explode(search_column(k, same)("candidates", "asked")).alias("f"))
-    of = F.get("asked", F.col("f.query"))
-    rows = found.select(*(of[c].alias(c) for c in keys), F.col("f.vec_id").alias("found_id"), F.col("f.score").alias("score"))
-    best = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "found_id"))
+    query = F.get("asked", F.col("f.query"))
+    of = F.get(query["ranges"], F.col("f.part"))
+    rows = found.select(
+        query["vec_id"].alias("anchor_id"), of["positive_id"].alias("positive_id"), of["positive_score"].alias("positive_score"),
+        F.col("f.vec_id").alias("found_id"), F.col("f.score").alias("score"),
+    )
+    best = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("score"), "found_id"))
     return rows.withColumn("rank", best).where(F.col("rank") <= k)
 
 
@@ -230,18 +245,13 @@ def hard_negatives(
 
     candidates = tables.save("candidates", _blocks(tables.save("usable", usable(vectors)), block, "candidates", "vec_id"))
     asked = tables.save("anchors", usable(anchors))
-    any_score = F.lit(None).cast("bigint")
-    near = _searched(
-        candidates, asked.select("vec_id", "label", "v", any_score.alias("low"), any_score.alias("high")), tables, "asked_positives", positives, True, "vec_id"
-    )
-    near = tables.save("positives", near.select("vec_id", F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score")))
+    any_score = F.array(F.struct(*(F.lit(None).cast("bigint").alias(c) for c in ("low", "high", "positive_id", "positive_score"))))
+    near = _searched(candidates, asked.withColumn("ranges", any_score), tables, "asked_positives", positives, True)
+    near = tables.save("positives", near.select(F.col("anchor_id").alias("vec_id"), F.col("found_id").alias("positive_id"), F.col("score").alias("positive_score")))
     least, most = F.col("positive_score") * low_percent, F.col("positive_score") * high_percent
     # Rounded towards the inside of the range; both sums are multiples of 100.
     low, high = ((least + F.pmod(-least, F.lit(100))) / 100).cast("bigint"), ((most - F.pmod(most, F.lit(100))) / 100).cast("bigint")
-    ranges = near.join(asked, "vec_id").select("vec_id", "label", "v", low.alias("low"), high.alias("high"), "positive_id", "positive_score")
-    ranges = tables.save("ranges", ranges.where("low <= high"))
-    found = _searched(candidates, ranges, tables, "asked_negatives", negatives, False, "vec_id", "positive_id", "positive_score")
-    return found.select(
-        F.col("vec_id").alias("anchor_id"), "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score",
-        F.col("score").alias("negative_score"),
-    )
+    ranges = near.select("vec_id", F.struct(low.alias("low"), high.alias("high"), "positive_id", "positive_score").alias("range"))
+    ranges = ranges.where("range.low <= range.high").groupBy("vec_id").agg(F.collect_list("range").alias("ranges"))
+    found = _searched(candidates, tables.save("ranges", asked.join(ranges, "vec_id")), tables, "asked_negatives", negatives, False)
+    return found.select("anchor_id", "positive_id", "rank", F.col("found_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
