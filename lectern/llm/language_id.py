@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 TRAINING_CHARS = 30_000
 EXCERPT_CHARS = 600
+# Characters whose steps are in a table; those of all others are looked up.
 CLASSES = 48
 SEGMENT = 256
 
 
-def suffix_automaton(codes: np.ndarray, classes: int) -> np.ndarray:
-    """Transitions ``[state, class]`` of the automaton of all substrings of ``codes``; 0 for none, 1 the start."""
+def suffix_automaton(codes: np.ndarray) -> list[dict[int, int]]:
+    """The automaton of all substrings of ``codes``: next state by class for each state; state 1 is the start, 0 is not used."""
     moves: list[dict[int, int]] = [{}, {}]
     link, length, last = [0, 0], [0, 0], 1
     for c in codes.tolist():
@@ -52,43 +53,59 @@ def suffix_automaton(codes: np.ndarray, classes: int) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    table = np.zeros((len(moves), classes), np.int32)
-    for state, row in enumerate(moves):
-        for c, to in row.items():
-            table[state, c] = to
-    return table
+    return moves
 
 
 @dataclass
 class LanguageModel:
-    """Automata of all languages in one table; each language's start state; class of every code point."""
+    """Automata of all languages, their states numbered on; each language's start state; the class of every code point.
+
+    Every character of the labelled text has a class of its own, the commonest first; class 0 is all others. Steps by the first
+    ``CLASSES`` are in the table ``moves``, the rest in ``rare``: sorted pairs of state and class, and where they lead.
+    """
 
     languages: list[str]
     starts: np.ndarray
     moves: np.ndarray
+    rare: np.ndarray
+    rare_to: np.ndarray
     classes: np.ndarray
 
+    def step(self, states: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The state after each of ``classes``, 0 for none."""
+        common = classes < CLASSES
+        to = self.moves[states * CLASSES + np.where(common, classes, 0)]
+        if not common.all() and len(self.rare):
+            at = np.flatnonzero(~common)
+            pairs = states[at].astype(np.int64) << 32 | classes[at]
+            place = np.minimum(np.searchsorted(self.rare, pairs), len(self.rare) - 1)
+            to[at] = np.where(self.rare[place] == pairs, self.rare_to[place], 0)
+        return to
+
 
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
 def build_model(samples: dict[str, str]) -> LanguageModel:
-    """A model from labelled text per language. The commonest characters have a class each; class 0 is all others."""
+    """A model from labelled text per language."""
     points = {lang: code_points(text) for lang, text in sorted(samples.items())}
     every, times = np.unique(np.concatenate([np.empty(0, np.uint32), *points.values()]), return_counts=True)
-    common = every[np.argsort(-times, kind="stable")[: CLASSES - 1]]
-    classes = np.zeros(0x110000, np.uint8)
-    classes[common] = np.arange(1, len(common) + 1)
-    tables, starts, size = [], [], 0
+    classes = np.zeros(0x110000, np.int32)
+    classes[every[np.argsort(-times, kind="stable")]] = np.arange(1, len(every) + 1)
+    starts, steps, size = [], [np.empty((0, 3), np.int64)], 1
     for text in points.values():
-        table = suffix_automaton(classes[text], CLASSES)
-        table[:, 0] = 0
-        starts.append(size + 1)
-        tables.append(np.where(table > 0, table + size, 0))
-        size += len(table)
-    moves = np.concatenate(tables).astype(np.int32) if tables else np.zeros((1, CLASSES), np.int32)
-    return LanguageModel(list(points), np.array(starts, np.int32), moves, classes)
+        automaton = suffix_automaton(classes[text])
+        starts.append(size)
+        steps.append(np.array([(state + size - 1, c, to + size - 1) for state, row in enumerate(automaton) for c, to in row.items()], np.int64).reshape(-1, 3))
+        size += len(automaton) - 1
+    state, c, to = np.concatenate(steps).T
+    common = c < CLASSES
+    moves = np.zeros(size * CLASSES, np.int32)
+    moves[state[common] * CLASSES + c[common]] = to[common]
+    rare = state[~common] << 32 | c[~common]
+    order = np.argsort(rare)
+    return LanguageModel(list(points), np.array(starts, np.int32), moves, rare[order], to[~common][order].astype(np.int32), classes)
 
 
 def labelled_text(docs: DataFrame, chars: int = TRAINING_CHARS, excerpt: int = EXCERPT_CHARS) -> dict[str, str]:
@@ -122,23 +139,22 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     segments, owners = [], []
     for k, p in enumerate(points):
         whole = -(-len(p) // SEGMENT)
-        segments.append(np.pad(p, (0, whole * SEGMENT - len(p)), constant_values=255).reshape(whole, SEGMENT))
+        segments.append(np.pad(p, (0, whole * SEGMENT - len(p)), constant_values=-1).reshape(whole, SEGMENT))
         owners.append(np.full(whole, k))
     owner = np.concatenate(owners)
     steps = np.ascontiguousarray(np.concatenate(segments).T)
-    flat = model.moves.ravel()
     out = np.empty((len(texts), len(model.languages)))
     for j, start in enumerate(model.starts):
         state = np.full(len(owner), start, np.int32)
+        begin = np.full(len(owner), start, np.int32)
         phrases = np.ones(len(owner), np.int64)
         for step in steps:
-            over = step == 255
+            over = step < 0
             step = np.where(over, 0, step)
-            to = flat[state * CLASSES + step]
-            ends = (to == 0) & ~over
-            phrases += ends
+            to = model.step(state, step)
+            phrases += (to == 0) & ~over
             # The character that broke the phrase begins the next one.
-            again = flat[start * CLASSES + step]
+            again = model.step(begin, step)
             state = np.where(to > 0, to, np.where(again > 0, again, start))
         out[:, j] = np.bincount(owner, phrases, len(texts))
     return out / np.maximum([len(p) for p in points], 1)[:, None]

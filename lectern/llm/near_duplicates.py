@@ -10,7 +10,8 @@
    bucket of n members gives n - 1 pairs. Pairs are confirmed on the full
    sets, and confirmed links joined into components. Three bits of each
    bin's minimum make a sketch; pairs whose sketches differ in more bins than a
-   pair at the threshold does, by five standard deviations, are not compared.
+   pair at the threshold does, by five standard deviations, are not compared. A small set fills few
+   bins of its own and copies the rest, so its bins vary as those few do and are given more room.
 4. A hub need not resemble members that resemble each other. The members of
    buckets that still hold several components are compared by their rarest
    shingles: sets that overlap by a share t have a common shingle among the
@@ -196,7 +197,7 @@ def near_duplicate_groups(
     )
     bins = bands * rows
     differ = (1 - percent / 100) * (1 - 0.5**SKETCH_BITS)
-    most = int(bins * differ + 5 * (bins * differ * (1 - differ)) ** 0.5)
+    most = bins * (differ + 5 * F.sqrt(differ * (1 - differ) / F.least("n", "hub_n", F.lit(bins))))
     words = -(-bins // 64)
     bits = F.lit(0)
     for word in range(words):
@@ -272,15 +273,16 @@ def near_duplicate_groups(
 def keep_one_of_each_group(docs: DataFrame, tables: RunTables, **options) -> DataFrame:
     """The rows of ``docs`` without near copies: the smallest id of each group stays, with its columns as they are.
 
-    Of rows that repeat both an id and its text, one stays. Texts without words and rows with a
-    null id are all kept. ``options`` are those of ``near_duplicate_groups``.
+    Of rows that repeat both an id and its text, one stays. Rows of one group that share its smallest id but differ in text all
+    stay, as do texts without words and rows with a null id. ``options`` are those of ``near_duplicate_groups``.
     """
     groups = tables.save("groups", near_duplicate_groups(docs, tables, **options).where("n_shingles > 0 AND doc_id IS NOT NULL"))
-    row = [F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")]
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    copies = tables.save("copies", groups.where("doc_id != component_id").select(*row).distinct())
-    left = docs.join(copies, same, "left_anti")
-    again = tables.save("again", groups.groupBy(*row).count().where("count > 1").drop("count"))
-    if again.isEmpty():
-        return left
-    return left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    # Columns of documents travel as one, so that none of their names can clash with those below.
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", F.xxhash64("text").alias("text_key"))
+    same = ["doc_id", "text_key"]
+    copies = tables.save("copies", groups.where("doc_id != component_id").select(*same).distinct())
+    left = rows.join(copies, same, "left_anti")
+    again = tables.save("again", groups.groupBy(*same).count().where("count > 1").drop("count"))
+    if not again.isEmpty():
+        left = left.join(again, same, "left_anti").union(left.join(again, same, "left_semi").dropDuplicates(same))
+    return left.select("doc.*")

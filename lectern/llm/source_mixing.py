@@ -101,18 +101,18 @@ def mix_sources(
     slots = tables.save("slots", period_slots(quotas(sizes, weights, period, smoothing)))
     # A source is cut into chunks by a hash; documents are numbered within their chunk, after those of earlier chunks.
     # Columns of documents travel as one, so that none of their names can clash with those below.
+    # Sources are told apart by a text that is never null: plain equality lets the join below use the shuffle of the numbering.
+    key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
     dealt = named.select(
-        F.struct(*named.columns).alias("doc"), F.col("source").alias("of"), "doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+        F.struct(*named.columns).alias("doc"), F.col("source").alias("of"), key.alias("key"), "doc_id", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     ).withColumn("chunk", F.pmod("draw", F.lit(chunks)))
-    per_chunk = dealt.groupBy("of", "chunk").agg(F.count("*").alias("n"))
-    earlier = Window.partitionBy("of").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_chunk.select(
-        F.col("of").alias("starts_of"), F.col("chunk").alias("starts_chunk"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
-    )
-    within = F.row_number().over(Window.partitionBy("of", "chunk").orderBy("draw", "doc_id"))
+    per_chunk = dealt.groupBy("key", "chunk").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy("key").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_chunk.select("key", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("key", "chunk").orderBy("draw", "doc_id"))
     numbered = (
         dealt.withColumn("row", within - 1)
-        .join(starts, F.col("of").eqNullSafe(F.col("starts_of")) & (F.col("chunk") == F.col("starts_chunk")))
+        .join(starts, ["key", "chunk"])
         .select("doc", "of", (F.col("before") + F.col("row")).alias("index"))
         .withColumn("block", F.floor(F.col("index") / block))
     )

@@ -68,7 +68,7 @@ def test_near_duplicates_match_all_pairs(spark):
         texts.append(" ".join(words))
     texts += ["a b c d e", "A b C d e f", "a b", "a b", "a  b", *ODD_TEXTS[:4]]
     rows = list(enumerate(texts)) + [(3, texts[4]), (3, texts[4])]
-    docs = documents(spark, [t for _, t in rows], [i for i, _ in rows]).withColumn("set_id", F.lit("clash"))
+    docs = documents(spark, [t for _, t in rows], [i for i, _ in rows]).withColumns({c: F.lit("clash") for c in ("set_id", "_id", "text_key")})
     with RunTables(spark, "test") as tables:
         got = near_duplicates.near_duplicate_groups(docs, tables, shingle_words=4)
         groups = {(r.component_id, r.doc_id, r.text_key) for r in got.where("n_shingles > 0").collect()}
@@ -139,6 +139,63 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert [r.p for r in got] == ["und", "und", "und", "x", "y"]
 
 
+def test_languages_of_many_scripts_match_plain_parsing(spark):
+    # Made-up languages over the letters of five scripts; the last two share all of theirs.
+    rnd = random.Random(11)
+    letters = {
+        "el": range(0x3B1, 0x3C9), "ru": range(0x430, 0x450), "zh": range(0x4E00, 0x5200), "xa": range(0x61, 0x7B), "xb": range(0x61, 0x7B),
+    }
+    words = {lang: ["".join(chr(rnd.choice(points)) for _ in range(rnd.randint(2, 5))) for _ in range(300)] for lang, points in letters.items()}
+
+    def text(lang, n):
+        return " ".join(rnd.choice(words[lang]) for _ in range(n))
+
+    samples = {lang: text(lang, 1500) for lang in letters}
+    model = language_id.build_model(samples)
+    asked = [(lang, text(lang, 30)) for lang in letters for _ in range(20)]
+
+    def phrases(part, known):
+        count, held = 1, ""
+        for c in part:
+            if held + c in known:
+                held += c
+            else:
+                count, held = count + 1, c if c in known else ""
+        return count
+
+    for (lang, part), found in zip(asked, language_id.phrase_counts([t for _, t in asked], model)):
+        pieces = [part[i : i + language_id.SEGMENT] for i in range(0, len(part), language_id.SEGMENT)]
+        assert (found * len(part)).round().tolist() == [sum(phrases(p, samples[name]) for p in pieces) for name in model.languages]
+        assert model.languages[found.argmin()] == lang
+
+
+def test_short_texts_at_the_threshold_are_linked(spark):
+    # Made-up pairs that share exactly four fifths of their one-word shingles.
+    rnd, rows = random.Random(2), []
+    for k in range(3000):
+        n = rnd.choice([1, 2, 3, 6, 10])
+        common, own = [f"c{k}w{i}" for i in range(4 * n)], [f"o{k}w{i}" for i in range(n)]
+        rows += [(2 * k, " ".join(common)), (2 * k + 1, " ".join(common + own))]
+    with RunTables(spark, "test") as tables:
+        got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), tables, shingle_words=1).collect()
+    lost = [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2]
+    assert lost == []
+
+
+def test_mixing_shuffles_documents_twice_at_most(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), (F.col("id") % 3).cast("string").alias("source"), F.lit("long text").alias("text"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with RunTables(spark, "test") as tables:
+            plan = source_mixing.mix_sources(docs, tables).orderBy("mix_slot")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Below an exchange of documents lies a row that carries them as one column.
+    lines = plan.splitlines()
+    moved = [i for i, line in enumerate(lines) if "Exchange" in line and "Broadcast" not in line and "doc#" in "".join(lines[i + 1 : i + 2])]
+    assert len(moved) <= 2
+
+
 def test_training_text_of_languages_made_up_of_copies(spark):
     # Made-up languages: each has ten texts under one long header, and 500 copies of each text.
     texts = [(lang, "header " * 100 + f"{lang}{k} " * 1000) for lang in ("xa", "xb", "xc", "xd") for k in range(10)]
