@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
-from lectern.operators import offsets
+from lectern.operators import offsets, restore
 from lectern.plans.articles import messages
 from lectern.plans.processing import file_sinks, published_records, run_processing
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_feed, read_group_offsets
+from lectern.sources.topics import TOPIC_FOLDER_SCHEMA, header_value, source_header
+from lectern.staging import RunTables
 
 PROCESSOR_GROUP = "article-processor"
+RESTORED_PARTITIONS = 12
 
 # The backfill range of the registered run: the first week of the dump.
 BACKFILL_FROM = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -95,6 +98,34 @@ def resume_article_processing(spark: SparkSession, root: str, group_id: str = PR
     return published_records(sinks.topic.read(spark))
 
 
+def restore_article_topic(spark: SparkSession, root: str, partitions: int = RESTORED_PARTITIONS, folder: str | None = None) -> DataFrame:
+    """Rebuild the raw topic with ``partitions`` partitions, and every group's position in it.
+
+    ``folder`` gets the new topic (``topic``, envelope rows) and the groups' commits (``group_offsets``). Returns where each message went:
+    ``partition, offset, key, value, new_partition, new_offset``.
+    """
+    folder = folder or run_folder(spark, "restored_topic")
+    with RunTables(spark, "restore") as tables:
+        numbers = tables.save("numbers", restore.renumbered(messages(spark, root, "timestamp", "key"), partitions))
+        moved = messages(spark, root, *schemas.ENVELOPE.fieldNames()).join(numbers, ["partition", "offset"])
+        source = F.concat_ws(":", "topic", "partition", "offset")
+        rows = moved.select(
+            "key", "value", "topic", F.col("new_partition").alias("partition"), F.col("new_offset").alias("offset"), "timestamp", "timestampType",
+            source_header(source).alias("headers"),
+        )
+        rows.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.parquet(f"{folder}/topic")
+        commits = restore.moved_positions(numbers, _positions(spark, root), partitions).select(
+            "group_id", F.lit(schemas.RAW_TOPIC).alias("topic"), "partition", "offset", F.current_timestamp().alias("committed_at"),
+            F.lit(None).cast("string").alias("metadata"),
+        )
+        commits.write.parquet(f"{folder}/group_offsets")
+    old = F.split(header_value("source"), ":")
+    return spark.read.schema(TOPIC_FOLDER_SCHEMA).parquet(f"{folder}/topic").select(
+        old[1].cast("int").alias("partition"), old[2].cast("bigint").alias("offset"), "key", "value",
+        F.col("partition").alias("new_partition"), F.col("offset").alias("new_offset"),
+    )
+
+
 def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> DataFrame:
     """Reprocess messages appended in [start, end) into the outputs under ``folder``.
 

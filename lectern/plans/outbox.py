@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from lectern import schemas
 from lectern.functions.times import iso_utc_text
 from lectern.operators import outbox as ops
+from lectern.operators import tracing
+from lectern.operators.articles import parse_articles
+from lectern.operators.messages import decode_payloads
 from lectern.plans.articles import parsed
 from lectern.session import run_folder
-from lectern.sources.tables import read_outbox, read_phrases
+from lectern.sources.tables import read_feed, read_outbox, read_phrases, read_store
 from lectern.sources.topics import FileTopic, header_value, source_header
 
 # Fixed publish time and draw settings of the registered runs, so their
@@ -63,6 +66,14 @@ def unpublished_outbox_articles(spark: SparkSession, root: str) -> DataFrame:
     return ops.unpublished(read_outbox(spark, root), parsed(spark, root))
 
 
+def trace_outbox_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Every submission's way through the flow: the message that carried it, the delay, and whether the store has it."""
+    # Copies of a message cannot change a first match, so they are left in and no text is shuffled.
+    decoded = decode_payloads(read_feed(spark, root))
+    records = parse_articles(decoded, carry=("partition", "offset", "timestamp"))
+    return tracing.trace(read_outbox(spark, root), records, read_store(spark, root))
+
+
 def generate_articles(spark: SparkSession, root: str, n: int = GENERATED_ROWS, seed: int = GENERATOR_SEED) -> DataFrame:
     """``n`` random articles drawn from the phrase pools, repeatable from ``seed``."""
     return ops.generate(spark, read_phrases(spark, root), n, seed)

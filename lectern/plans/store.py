@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from lectern import schemas
 from lectern.functions.times import utc_day
-from lectern.operators import documents
+from lectern.operators import documents, word_index
 from lectern.operators.articles import to_documents
 from lectern.plans.articles import decoded
 from lectern.plans.processing import processed_records
@@ -65,6 +65,13 @@ def export_store_jsonl(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.get_json_object("line", "$._id").alias("_id"), "line")
 
 
+def index_stored_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Write a word index of the store (see ``lectern.operators.word_index``) and return it as written."""
+    path = f"{run_folder(spark, 'word_index')}/words"
+    word_index.write_index(word_index.word_counts(read_store(spark, root)), path)
+    return word_index.read_index(spark, path).drop("bucket")
+
+
 def archive_documents(docs: DataFrame, path: str) -> None:
     """Write documents into day folders, replacing only the days present in ``docs``.
 

@@ -28,6 +28,7 @@ from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, p
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_phrases
+from lectern.staging import RunTables
 from lectern.streaming.runtime import distinct_stream, read_table_stream, start, tagged
 
 CONSUMED_SCHEMA = "partition int, messages long"
@@ -53,12 +54,14 @@ def start_processing(
     between_sinks: Callable[[], None] | None = None,
     dedupe_watermark: str | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
     preview_rows: int = 0,
     copies: bool = True,
 ):
     """Start the processing job as a stream; returns the running query.
 
-    ``copies=False`` for a source that never repeats a position (Kafka).
+    ``copies=False`` for a source that never repeats a position (Kafka). With ``available_now=False``
+    it runs until stopped, with a batch every ``processing_time`` (such as ``"10 seconds"``) or one after another.
     """
     decoded = decode_payloads(distinct_stream(stream, dedupe_watermark, copies))
 
@@ -71,7 +74,7 @@ def start_processing(
         finally:
             batch.unpersist()
 
-    return start(decoded, name, checkpoint, write, available_now)
+    return start(decoded, name, checkpoint, write, available_now, processing_time)
 
 
 def start_audit(
@@ -84,11 +87,12 @@ def start_audit(
     ledger: FileTable | None = None,
     dedupe_watermark: str | None = None,
     available_now: bool = True,
+    processing_time: str | None = None,
     copies: bool = True,
 ):
     """Start the audit job as a stream; returns the running query.
 
-    ``copies=False`` for a source that never repeats a position (Kafka).
+    ``copies``, ``available_now`` and ``processing_time`` are those of ``start_processing``.
     """
     opened = opn.with_open_fields(decode_payloads(distinct_stream(stream, dedupe_watermark, copies)))
 
@@ -101,7 +105,7 @@ def start_audit(
         finally:
             batch.unpersist()
 
-    return start(opened, name, checkpoint, write, available_now)
+    return start(opened, name, checkpoint, write, available_now, processing_time)
 
 
 def process_articles_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -327,9 +331,15 @@ def generate_articles_stream(
 def preview_articles(spark: SparkSession, root: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Print processed records of each micro-batch on the console, untruncated.
 
-    Returns the processed records of the stream's source as a batch frame.
+    A batch is written out before its first rows are shown: showing rows reads a part of a batch only, while the
+    stream's seen positions have to be kept for all of it. Returns the processed records of the stream's source as a batch frame.
     """
     folder = run_folder(spark, "preview")
     records = processed_records(decode_payloads(distinct_stream(feed_stream(spark, root))))
-    start(records, "preview", f"{folder}/checkpoint", lambda batch, _: preview(batch, rows)).awaitTermination()
+
+    def write(batch: DataFrame, _: str) -> None:
+        with RunTables(batch.sparkSession, "preview_batch") as tables:
+            preview(tables.save("records", batch), rows)
+
+    start(records, "preview", f"{folder}/checkpoint", write).awaitTermination()
     return processed_records(decoded(spark, root))
