@@ -33,6 +33,17 @@ def reconcile(new: DataFrame, stored: DataFrame) -> DataFrame:
     return joined.select("_id", status.alias("status"))
 
 
+def changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``_id, change`` of each document that differs between two versions of a store: ``added``, ``removed`` or ``replaced``.
+
+    Documents are compared by a digest of their fields, so no text is shuffled. Nulls equal only nulls.
+    """
+    digest = F.sha2(message_json(*DOC_FIELDS[1:]), 256)
+    old, new = before.select("_id", digest.alias("old")), after.select("_id", digest.alias("new"))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").when(F.col("old") != F.col("new"), "replaced")
+    return old.join(new, "_id", "full").select("_id", change.alias("change")).where("change IS NOT NULL")
+
+
 def without_deleted(stored: DataFrame, messages: DataFrame) -> DataFrame:
     """The stored documents whose article was not deleted in the topic.
 

@@ -14,6 +14,8 @@ from lectern.plans.articles import decoded
 from lectern.plans.processing import processed_records
 from lectern.session import run_folder
 from lectern.sources.tables import read_feed, read_store
+from lectern.sources.versions import VersionedStore
+from lectern.staging import RunTables
 
 ARCHIVE_FILES_PER_DAY = 64
 ARCHIVE_SCHEMA = T.StructType([*schemas.DOCUMENT.fields, T.StructField("day", T.DateType())])
@@ -35,21 +37,44 @@ def new_documents(spark: SparkSession, root: str) -> DataFrame:
     return to_documents(processed_records(decoded(spark, root)))
 
 
-def merge_documents_into_store(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the processed documents into the store snapshot by ``_id`` and write the new snapshot."""
-    return _new_snapshot(spark, documents.merge(read_store(spark, root), new_documents(spark, root)))
+def _held(spark: SparkSession, root: str, store: VersionedStore) -> DataFrame:
+    """The store's current version, or the snapshot in ``root`` before there is one."""
+    return read_store(spark, root) if store.current(spark) is None else store.read(spark)
 
 
-def apply_deletions_to_store(spark: SparkSession, root: str) -> DataFrame:
-    """Remove the documents of articles deleted in the raw topic and write the new snapshot."""
-    return _new_snapshot(spark, documents.without_deleted(read_store(spark, root), read_feed(spark, root)))
+def _store(spark: SparkSession, folder: str | None) -> VersionedStore:
+    return VersionedStore(folder or f"{run_folder(spark, 'store')}/stored_articles")
 
 
-def _new_snapshot(spark: SparkSession, store: DataFrame) -> DataFrame:
-    """Write a whole store as a new snapshot, which readers then take instead of the old one."""
-    path = f"{run_folder(spark, 'store_snapshot')}/stored_articles"
-    store.write.parquet(path)
-    return spark.read.schema(schemas.DOCUMENT).parquet(path)
+def merge_documents_into_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge the processed documents by ``_id`` into the store kept in ``folder``, as its new current version."""
+    store = _store(spark, folder)
+    with RunTables(spark, "new_documents") as tables:
+        store.write(documents.merge(_held(spark, root, store), tables.save("new", new_documents(spark, root))))
+    return store.read(spark)
+
+
+def apply_deletions_to_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Remove the documents of articles deleted in the raw topic from the store kept in ``folder``, as its new current version."""
+    store = _store(spark, folder)
+    store.write(documents.without_deleted(_held(spark, root, store), read_feed(spark, root)))
+    return store.read(spark)
+
+
+def version_article_store(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The store as version 0, merged with the processed documents as 1, and without deleted articles as 2.
+
+    Returns ``version, _id, change`` of every document that differs from the version before.
+    """
+    store = _store(spark, folder)
+    first = store.write(_held(spark, root, store))
+    merge_documents_into_store(spark, root, store.path)
+    apply_deletions_to_store(spark, root, store.path)
+    steps = [
+        documents.changes(store.read(spark, v - 1), store.read(spark, v)).select(F.lit(v).alias("version"), "_id", "change")
+        for v in (first + 1, first + 2)
+    ]
+    return steps[0].union(steps[1])
 
 
 def reconcile_store_with_feed(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,12 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     )
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Make an empty folder; False if there is one of this name."""
+    hpath, fs = _fs(spark, path)
+    return not fs.exists(hpath) and fs.mkdirs(hpath)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     hpath, fs = _fs(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
