@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern import schemas
 from lectern.operators import event_time as et
 from lectern.operators import open_records as opn
+from lectern.operators.monitoring import BatchCounts
 from lectern.plans.articles import decoded
 from lectern.plans.processing import preview
 from lectern.session import run_folder
@@ -21,14 +22,22 @@ def opened(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     return opn.with_open_fields(decoded(spark, root, *columns))
 
 
-def run_audit(opened_messages: DataFrame, audit: FileTable, rejects: FileTable, batch: str | None = None, preview_rows: int = 0) -> None:
-    """Write accepted records to the audit table and the rest to the rejects table."""
+def run_audit(
+    opened_messages: DataFrame,
+    audit: FileTable,
+    rejects: FileTable,
+    batch: str | None = None,
+    preview_rows: int = 0,
+    counts: BatchCounts | None = None,
+) -> None:
+    """Write accepted records to the audit table and the rest to the rejects table; ``counts`` watches all three."""
     owned = not opened_messages.is_cached
     rows = opened_messages.persist(StorageLevel.MEMORY_AND_DISK) if owned else opened_messages
     try:
         records = opn.audit_records(rows)
-        audit.write(records, batch)
-        rejects.write(opn.audit_rejects(rows), batch)
+        audit.write(counts.delivered(records) if counts else records, batch)
+        refused = opn.audit_rejects(counts.taken(rows) if counts else rows)
+        rejects.write(counts.rejected(refused) if counts else refused, batch)
         if preview_rows:
             preview(records, preview_rows)
     finally:

@@ -29,6 +29,7 @@ from lectern.operators.articles import (
     with_records,
 )
 from lectern.operators.messages import decode_payloads, distinct_messages, unreadable_messages
+from lectern.operators.monitoring import BatchCounts
 from lectern.operators.verification import verify_published
 from lectern.session import configure, run_folder
 from lectern.sources.store import FileStore, FileTable
@@ -116,6 +117,7 @@ def deliver(
     preview_rows: int = PREVIEW_ROWS,
     on_malformed: str = "keep",
     retry: FileTable | None = None,
+    counts: BatchCounts | None = None,
 ) -> None:
     """Write one batch of decoded messages to every sink.
 
@@ -126,18 +128,19 @@ def deliver(
     output, so a replay after a crash between the sinks leaves every row
     once in each. With a ``retry`` table the store is optional: a failed
     store write is logged and its documents kept in the retry table (a
-    failed retry write fails the job), while the topic stays complete.
+    failed retry write fails the job), while the topic stays complete. ``counts`` watches what is
+    taken, published and set aside.
     """
     owned = not decoded.is_cached
     if owned:
         decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     processed = processed_records(decoded, on_malformed=on_malformed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = unreadable_messages(decoded)
+        rejects = unreadable_messages(counts.taken(decoded) if counts else decoded)
         if on_malformed == "reject":
             rejects = rejects.unionByName(malformed_rejects(decoded))
-        sinks.rejects.write(rejects, batch)
-        sinks.topic.write(topic_messages(processed), batch)
+        sinks.rejects.write(counts.rejected(rejects) if counts else rejects, batch)
+        sinks.topic.write(topic_messages(counts.delivered(processed) if counts else processed), batch)
         if between_sinks is not None:
             between_sinks()
         docs = to_documents(processed)

@@ -20,6 +20,7 @@ from lectern.operators import open_records as opn
 from lectern.operators import outbox as outbox_ops
 from lectern.operators.articles import mark_processed, parse_articles
 from lectern.operators.messages import decode_payloads
+from lectern.operators.monitoring import REPORT, BatchCounts, totals
 from lectern.operators.topic import value_digest
 from lectern.plans.articles import decoded
 from lectern.plans.audit import AUDIT_SCHEMA, run_audit
@@ -29,7 +30,7 @@ from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_phrases
 from lectern.staging import RunTables
-from lectern.streaming.runtime import distinct_stream, read_table_stream, start, tagged
+from lectern.streaming.runtime import distinct_stream, log, read_table_stream, start, tagged
 
 CONSUMED_SCHEMA = "partition int, messages long"
 
@@ -43,6 +44,13 @@ def record_consumed(batch: DataFrame, ledger: FileTable, tag: str) -> None:
     ledger.write(batch.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")), tag)
 
 
+def report_batch(spark: SparkSession, counts: BatchCounts, consumer: str, reports: FileTable, tag: str) -> None:
+    """Log a finished batch's counts and keep them; a replayed batch replaces its own."""
+    report = counts.report(spark, consumer)
+    log.info("batch %s: %s", tag, report.first().asDict())
+    reports.write(report, f"{consumer}-{tag}")
+
+
 def start_processing(
     spark: SparkSession,
     stream: DataFrame,
@@ -55,6 +63,7 @@ def start_processing(
     dedupe_watermark: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    reports: FileTable | None = None,
     preview_rows: int = 0,
     copies: bool = True,
 ):
@@ -62,13 +71,17 @@ def start_processing(
 
     ``copies=False`` for a source that never repeats a position (Kafka). With ``available_now=False``
     it runs until stopped, with a batch every ``processing_time`` (such as ``"10 seconds"``) or one after another.
+    ``reports`` gets each batch's counts as it ends.
     """
     decoded = decode_payloads(distinct_stream(stream, dedupe_watermark, copies))
 
     def write(batch: DataFrame, tag: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows, retry=retry)
+            counts = BatchCounts() if reports is not None else None
+            deliver(batch, sinks, batch=tag, between_sinks=between_sinks, preview_rows=preview_rows, retry=retry, counts=counts)
+            if counts:
+                report_batch(batch.sparkSession, counts, "process", reports, tag)
             if ledger is not None:
                 record_consumed(batch, ledger, tag)
         finally:
@@ -88,18 +101,22 @@ def start_audit(
     dedupe_watermark: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    reports: FileTable | None = None,
     copies: bool = True,
 ):
     """Start the audit job as a stream; returns the running query.
 
-    ``copies``, ``available_now`` and ``processing_time`` are those of ``start_processing``.
+    ``copies``, ``available_now``, ``processing_time`` and ``reports`` are those of ``start_processing``.
     """
     opened = opn.with_open_fields(decode_payloads(distinct_stream(stream, dedupe_watermark, copies)))
 
     def write(batch: DataFrame, tag: str) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            run_audit(batch, audit, rejects, tag)
+            counts = BatchCounts() if reports is not None else None
+            run_audit(batch, audit, rejects, tag, counts=counts)
+            if counts:
+                report_batch(batch.sparkSession, counts, "audit", reports, tag)
             if ledger is not None:
                 record_consumed(batch, ledger, tag)
         finally:
@@ -161,6 +178,28 @@ def independent_subscribers(spark: SparkSession, root: str) -> DataFrame:
     return consumed(spark, ledgers["process"], "process").unionByName(consumed(spark, ledgers["audit"], "audit"))
 
 
+def monitor_article_streams(
+    spark: SparkSession, root: str, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the processing and audit streams and report what each has taken, delivered and set aside.
+
+    Every batch leaves its counts in ``<folder>/reports`` as it ends; the result adds them up.
+    """
+    folder = folder or run_folder(spark, "monitored")
+    reports = FileTable(f"{folder}/reports", REPORT)
+
+    def feed() -> DataFrame:
+        return feed_stream(spark, root, max_files_per_trigger)
+
+    queries = [
+        start_processing(spark, feed(), file_sinks(f"{folder}/process"), f"{folder}/process/checkpoint", "monitored_process", reports=reports),
+        start_audit(spark, feed(), *audit_tables(f"{folder}/audit"), f"{folder}/audit/checkpoint", "monitored_audit", reports=reports),
+    ]
+    for q in queries:
+        q.awaitTermination()
+    return totals(reports.read(spark))
+
+
 def sink_copies(spark: SparkSession, sinks: Sinks) -> DataFrame:
     """Per sink and processed record: how many times the sink holds it."""
     topic = published_records(sinks.topic.read(spark)).select("partition", "offset", "pos")
