@@ -10,6 +10,7 @@ built-in Spark expressions; the learned table has a fixed size.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,26 @@ ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SIZE = len(ALPHABET) + 1
 TRAINING_STRINGS = 20_000
 MIN_SCORE_PER_CHAR = 0.5
+BLOCK = 1000
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
+def accumulate(items: Column, field: str, combine: Callable[[Column, Column], Column]) -> Column:
+    """An array of structs whose ``field`` is combined with that of every earlier struct, such as into running totals.
+
+    Each step combines with the struct 1, 2, 4, ... places before, so the work grows as n log n for n structs.
+    """
+
+    def step(done: Column, back: Column) -> Column:
+        def joined(item: Column, at: Column) -> Column:
+            return item.withField(field, F.when(at >= back, combine(item[field], F.get(done, at - back)[field])).otherwise(item[field]))
+
+        return F.when(F.size(done) > back, F.transform(done, joined)).otherwise(done)
+
+    return F.aggregate(F.array(*[F.lit(1 << k) for k in range(31)]), items, step)
+
+
 def matches(text: str, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
     """Array of spans of ``pattern`` in a text column, leftmost first and not overlapping.
 
@@ -43,21 +60,18 @@ def matches(text: str, pattern: str, group: int, least: int, kind: str, rank: in
     whole = F.regexp_extract_all(t, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(t, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(F.split(t, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    none = F.lit(None)
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["whole"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value")
-        )
-        found = F.when(F.length(part["value"]) >= least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def measured(part: Column) -> Column:
+        size = F.coalesce(F.length(part["whole"]), F.lit(0))
+        return F.struct(size.alias("size"), (F.length(part["gap"]) + size).alias("end"), part["value"].alias("value"))
+
+    def span(part: Column) -> Column:
+        start = part["end"] - part["size"]
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), part["end"].alias("end"), part["value"].alias("value"))
 
-    empty = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    found = F.aggregate(parts, start, step, lambda state: state["found"])
-    return F.when(t.rlike(pattern), found).otherwise(F.when(t.isNull(), none).otherwise(empty)).cast(SPAN)
+    placed = accumulate(F.transform(parts, measured), "end", lambda here, before: here + before)
+    found = F.transform(F.filter(placed, lambda part: F.length(part["value"]) >= least), span)
+    return F.when(t.rlike(pattern), found).when(t.isNotNull(), F.array().cast(SPAN)).cast(SPAN)
 
 
 def base_spans(text: str) -> Column:
@@ -124,12 +138,11 @@ def with_secret_spans(docs: DataFrame, log_ratios: list[float], least: float = M
     score = lambda v: F.aggregate(_steps(v), F.lit(0.0), lambda s, k: s + F.element_at(table, k + 1)) / (F.length(v) - 1)
     tokens = F.coalesce(matches("text", TOKEN, 0, 20, MODEL_KIND, len(KINDS)), F.array().cast(SPAN))
     found = docs.withColumn("base_spans", F.array_sort(base_spans("text")))
-    base = F.col("base_spans")
-    fresh = F.filter(
-        tokens,
-        lambda t: ~F.exists(base, lambda b: (b["start"] <= t["start"]) & (b["end"] >= t["end"])) & (score(t["value"]) >= least),
-    )
-    return found.withColumn("spans", F.array_sort(F.concat(base, fresh)))
+    # In order of start and kind, with how far the fixed patterns' spans up to each one reach.
+    reach = lambda span: span.withField("reach", F.when(span["rank"] < len(KINDS), span["end"]).otherwise(0))
+    every = accumulate(F.transform(F.array_sort(F.concat("base_spans", tokens)), reach), "reach", F.greatest)
+    kept = F.filter(every, lambda s: (s["rank"] < len(KINDS)) | ((s["reach"] < s["end"]) & (score(s["value"]) >= least)))
+    return found.withColumn("spans", F.transform(kept, lambda s: s.dropFields("reach")))
 
 
 def spans_text(spans: Column) -> Column:
@@ -143,15 +156,22 @@ def mask_secrets(docs: DataFrame, log_ratios: list[float], mask: str = "[secret]
     """
     found = with_secret_spans(docs.select(F.struct(*docs.columns).alias("doc"), "text"), log_ratios)
     text = F.col("text")
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        piece = F.when(span["start"] >= state["at"], F.concat(gap, F.lit(mask))).otherwise(F.lit(""))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["done"], piece).alias("done"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    rest = lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text)))
-    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(text)
+    # The text in blocks, since finding a place in a long text takes a pass over all before it.
+    found = found.withColumn("blocks", F.when(F.size("spans") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))))
+    ends = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("reach")))
+    found = found.withColumn("ends", accumulate(ends, "reach", F.greatest))
+
+    def cut(start: Column, end: Column) -> Column:
+        first, last = (F.floor(at / BLOCK).cast("int") for at in (start, end))
+        near = F.array_join(F.slice("blocks", first + 1, F.greatest(last - first + 1, F.lit(0))), "")
+        return F.substring(near, start % BLOCK + 1, end - start)
+
+    def piece(span: Column, at: Column) -> Column:
+        before = F.coalesce(F.get("ends", at - 1)["reach"], F.lit(0))
+        return F.when(span["start"] >= before, F.concat(cut(before, span["start"]), F.lit(mask))).otherwise("")
+
+    rest = cut(F.element_at("ends", -1)["reach"], F.length(text))
+    masked = F.when(F.size("spans") > 0, F.array_join(F.concat(F.transform("ends", piece), F.array(rest)), "")).otherwise(text)
     out = found.select("doc", masked.alias("masked"))
     new = {"text": F.col("masked"), "n_chars": F.when(F.col("masked") == F.col("doc.text"), F.col("doc.n_chars")).otherwise(F.length("masked").cast("bigint"))}
     return out.select(*(new[c].alias(c) if c in new else F.col("doc")[c].alias(c) for c in docs.columns))

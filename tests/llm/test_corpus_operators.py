@@ -226,6 +226,24 @@ def test_mixing_keeps_to_weights(spark, weights):
         assert slot == at and all(abs(taken[s] - (at + 1) * quota[s]) < 1 for s in quota)
 
 
+def test_many_secrets_in_one_text_are_masked_in_place(spark):
+    # Made-up credentials, also overlapping ones, among words of several bytes a character.
+    parts = [f"\u00e9t\u00e9 {i} \U0001f600 token={'0a1b2c3d' * 4} password=pw{i:06d} " for i in range(3000)]
+    docs = spark.createDataFrame([("".join(parts),), ("clean",), ("",), (None,)], "text string")
+    masked = secret_scan.mask_secrets(docs, [0.0] * secret_scan.SIZE**2)
+    expected = "".join(f"\u00e9t\u00e9 {i} \U0001f600 [secret] [secret] " for i in range(3000))
+    assert [r.text for r in masked.collect()] == [expected, "clean", "", None]
+
+
+def test_model_adds_only_tokens_that_no_fixed_pattern_covers(spark):
+    # Made-up credentials. Every pair counts for the random side, so each long token is one.
+    text = "api_key=AbCdEfGhIjKlMnOpQrStUv " + "0a" * 12 + " QwErTyUiOpAsDfGhJkLz short"
+    found = secret_scan.with_secret_spans(spark.createDataFrame([(text,)], "text string"), [1.0] * secret_scan.SIZE**2)
+    assert [(s.kind, text[s.start : s.end]) for s in found.first().spans] == [
+        ("assign", "api_key=AbCdEfGhIjKlMnOpQrStUv"), ("hex", "0a" * 12), ("random", "QwErTyUiOpAsDfGhJkLz"),
+    ]
+
+
 def test_secret_spans_match_a_plain_scan(spark, data_dir):
     # Made-up credentials.
     texts = ODD_TEXTS + [
