@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern import schemas
-from lectern.operators import offsets, restore
+from lectern.operators import offsets, restore, retention
+from lectern.operators.messages import distinct_messages
 from lectern.plans.articles import messages
 from lectern.plans.processing import file_sinks, published_records, run_processing
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_feed, read_group_offsets
 from lectern.sources.topics import TOPIC_FOLDER_SCHEMA, header_value, source_header
+from lectern.sources.versions import VersionedStore
 from lectern.staging import RunTables
 
 PROCESSOR_GROUP = "article-processor"
 RESTORED_PARTITIONS = 12
+RETENTION_HOURS = 168
+EXPIRED_SCHEMA = "partition int, offset bigint, timestamp timestamp, key binary, value binary, unread_by array<string>"
 
 # The backfill range of the registered run: the first week of the dump.
 BACKFILL_FROM = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -126,6 +130,31 @@ def restore_article_topic(spark: SparkSession, root: str, partitions: int = REST
     )
 
 
+def expire_raw_topic(
+    spark: SparkSession, root: str, hours: float = RETENTION_HOURS, now: datetime | None = None, folder: str | None = None
+) -> DataFrame:
+    """Archive and remove the raw topic's messages that are more than ``hours`` older than ``now``, by default the newest message's time.
+
+    ``folder`` keeps the topic as versions (``topic``), each in place of the one before, and what expired (``archive``). A run that
+    finds a topic there goes on from it. The archive is written before the topic changes; a run that stopped in between is made up for
+    by the next one, which replaces its part of the archive. Returns the messages that this run expired, each with the
+    consumer groups that had not read it.
+    """
+    folder = folder or run_folder(spark, "retention")
+    topic = VersionedStore(f"{folder}/topic", schemas.ENVELOPE)
+    version = topic.current(spark)
+    held = read_feed(spark, root) if version is None else topic.read(spark)
+    latest = held.agg(F.max("timestamp")).scalar() if now is None else F.lit(now)
+    expired = retention.is_expired(latest, hours)
+    # Copies share a position, so bounds need no de-duplication.
+    positions = offsets.positions(read_group_offsets(spark, root), offsets.partition_bounds(held))
+    part = f"{folder}/archive/after-{'dump' if version is None else version}"
+    leaving = retention.with_unread_by(distinct_messages(held.where(expired)), positions)
+    leaving.select("partition", "offset", "timestamp", "key", "value", "unread_by").write.mode("overwrite").parquet(part)
+    topic.write(held.where(~expired))
+    return spark.read.schema(EXPIRED_SCHEMA).parquet(part)
+
+
 def backfill(spark: SparkSession, feed: DataFrame, folder: str, start, end) -> DataFrame:
     """Reprocess messages appended in [start, end) into the outputs under ``folder``.
 

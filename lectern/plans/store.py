@@ -8,12 +8,12 @@ from pyspark.sql import types as T
 
 from lectern import schemas
 from lectern.functions.times import utc_day
-from lectern.operators import documents, word_index
+from lectern.operators import documents, search, word_index
 from lectern.operators.articles import to_documents
 from lectern.plans.articles import decoded
 from lectern.plans.processing import processed_records
 from lectern.session import run_folder
-from lectern.sources.tables import read_feed, read_store
+from lectern.sources.tables import read_feed, read_phrases, read_store
 from lectern.sources.versions import VersionedStore
 from lectern.staging import RunTables
 
@@ -97,6 +97,11 @@ def index_stored_articles(spark: SparkSession, root: str) -> DataFrame:
     return word_index.read_index(spark, path).drop("bucket")
 
 
+def search_stored_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The ten stored articles that best match each phrase of the publisher's word lists."""
+    return search.best_matches(read_store(spark, root), read_phrases(spark, root), "phrase_id", "phrase")
+
+
 def archive_documents(docs: DataFrame, path: str) -> None:
     """Write documents into day folders, replacing only the days present in ``docs``.
 

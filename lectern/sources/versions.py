@@ -1,4 +1,4 @@
-"""A document store kept as numbered versions, of which one is current.
+"""A table, such as the document store, kept as numbered versions, of which one is current.
 
 A version is written under a name of its own that no reader looks for. Once it is whole, one empty folder whose name holds the
 version is made under ``_steps``: the file system does that in a single step, and from then on readers take this version. A
@@ -9,9 +9,10 @@ back is one more step.
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lectern import schemas
 from lectern.sources.files import make_folder, subfolders
@@ -19,9 +20,10 @@ from lectern.sources.files import make_folder, subfolders
 
 @dataclass
 class VersionedStore:
-    """Documents in versions from 0, for one writer at a time and any number of readers."""
+    """Rows, documents unless ``schema`` says otherwise, in versions from 0, for one writer at a time and any number of readers."""
 
     path: str
+    schema: T.StructType = field(default_factory=lambda: schemas.DOCUMENT)
 
     def _steps(self, spark: SparkSession) -> list[tuple[int, str]]:
         """Version and folder of every step so far, in order. There is one step per version written or taken back."""
@@ -44,7 +46,7 @@ class VersionedStore:
         spark = documents.sparkSession
         version = max((v for v, _ in self._steps(spark)), default=-1) + 1
         folder = f"{self.path}/{version}-{uuid.uuid4().hex}"
-        documents.select(*schemas.DOCUMENT.fieldNames()).write.parquet(folder)
+        documents.select(*self.schema.fieldNames()).write.parquet(folder)
         self._step(spark, version, folder)
         return version
 
@@ -53,7 +55,7 @@ class VersionedStore:
         folders = [folder for v, folder in self._steps(spark) if version in (None, v)]
         if not folders:
             raise ValueError(f"{self.path} has no version {'' if version is None else version}".rstrip())
-        return spark.read.schema(schemas.DOCUMENT).parquet(folders[-1])
+        return spark.read.schema(self.schema).parquet(folders[-1])
 
     def take_back(self, spark: SparkSession, version: int) -> None:
         """Make an earlier version the current one again."""
