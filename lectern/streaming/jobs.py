@@ -27,6 +27,7 @@ from lectern.plans.audit import AUDIT_SCHEMA, run_audit
 from lectern.plans.outbox import GENERATED_ROWS, GENERATOR_SEED, PUBLISH_AT, publish, published, raw_topic
 from lectern.plans.processing import PREVIEW_ROWS, Sinks, deliver, file_sinks, preview, processed_records, published_records
 from lectern.session import run_folder
+from lectern.sources.refusals import REFUSED, SelectiveStore
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_phrases
 from lectern.staging import RunTables
@@ -254,6 +255,23 @@ def optional_store_delivery(
     return retry.read(spark)
 
 
+def isolate_refused_documents(
+    spark: SparkSession, root: str, store, folder: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream into a store that may refuse documents: it gets all others, and a failures table keeps the refused ones.
+
+    ``store`` has ``connect`` (see ``SelectiveStore``) and ``read``. Returns ``_id, stored`` of every document.
+    """
+    folder = folder or run_folder(spark, "selective_store")
+    failures = FileTable(f"{folder}/failures", REFUSED)
+    sinks = file_sinks(folder)
+    sinks.store = SelectiveStore(store.connect, failures)
+    stream = feed_stream(spark, root, max_files_per_trigger)
+    start_processing(spark, stream, sinks, f"{folder}/checkpoint", "selective_store").awaitTermination()
+    kept = store.read(spark).select("_id", F.lit(True).alias("stored"))
+    return kept.unionByName(failures.read(spark).select("_id", F.lit(False).alias("stored")))
+
+
 def dedupe_republished_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the raw topic keeping one message per distinct (key, value) pair.
 
