@@ -9,6 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from lectern import schemas
+from lectern.operators import search
 from lectern.operators.retention import is_expired
 from lectern.operators.search import best_matches
 from lectern.operators.word_index import WORD
@@ -68,6 +69,16 @@ def test_a_search_is_cut_before_its_matches_meet(spark, data_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_scores_are_added_up_by_a_bounded_number_of_documents(spark, monkeypatch):
+    documents = spark.range(200).selectExpr("string(id) AS _id", "'x' AS id", "'same' AS title", "string(id) AS content", "true AS processed")
+    monkeypatch.setattr(search, "DOCUMENTS_PER_TASK", 10, raising=False)
+    found = best_matches(documents, spark.createDataFrame([(1, "same")], "n int, text string"), "n", "text")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(_id#" in line]
+    assert len(dealt) == 1 and ", 21)" in dealt[0]
+    assert [r._id for r in found.orderBy("rank").collect()] == sorted(map(str, range(200)))[:10]
+
+
 def test_expired_messages_are_archived_and_removed_once(spark, data_dir, tmp_path):
     root, folder = f"{data_dir}/sf0.01", str(tmp_path)
     feed = {(r.partition, r.offset): r for r in read_feed(spark, root).collect()}
