@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lectern import schemas
 from lectern.operators import event_time as et
 from lectern.operators import open_records as opn
+from lectern.operators.messages import MESSAGE_ID, decode_payloads, distinct_messages
 from lectern.operators.monitoring import BatchCounts
 from lectern.plans.articles import decoded
 from lectern.plans.processing import preview
 from lectern.session import run_folder
 from lectern.sources.store import FileTable
+from lectern.sources.tables import read_feed
 from lectern.staging import RunTables
 
 AUDIT_SCHEMA = "partition int, offset bigint, received string, processed_json string"
@@ -78,7 +80,12 @@ def open_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def timed(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    return opn.with_event_time(decoded(spark, root, "timestamp", *columns))
+    """Distinct messages with their event time and ``columns`` of the envelope.
+
+    The time is read before copies are dropped, so no payload is shuffled and filters on the time do not parse it again.
+    """
+    kept = [*MESSAGE_ID, "timestamp", *columns]
+    return distinct_messages(opn.with_event_time(decode_payloads(read_feed(spark, root))).select(*kept, "event_time"))
 
 
 def event_time_hourly_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_out_of_order_messages(spark, feed):
     assert got == want
 
 
+def test_payloads_are_not_shuffled_for_their_event_time(spark, data_dir):
+    plan = audit.out_of_order_messages(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    assert any("first(event_time#" in line for line in lines)
+    assert not any("first(value#" in line or ("Filter" in line and "parseJson" in line) for line in lines)
+
+
 def records(msgs):
     for m in msgs.values():
         for pos, (i, t, c, bad) in enumerate(m.records):
