@@ -31,15 +31,21 @@ from lectern.sources.refusals import REFUSED, SelectiveStore
 from lectern.sources.store import FileTable
 from lectern.sources.tables import read_phrases
 from lectern.staging import RunTables
-from lectern.streaming.runtime import distinct_stream, log, read_table_stream, start, tagged
+from lectern.streaming.runtime import distinct_stream, log, read_stream_table, read_table_stream, start, tagged
 
 CONSUMED_SCHEMA = "partition int, messages long"
+BACKLOG_BATCHES = 4
 
 
 def feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_table_stream(spark, root, "article_feed", schemas.ENVELOPE, max_files_per_trigger)
 
 
+def feed_stream_files(spark: SparkSession, root: str) -> list[str]:
+    """The files that ``feed_stream`` has to read now."""
+    return read_stream_table(spark, root, "article_feed", schemas.ENVELOPE).inputFiles()
+
+
 def record_consumed(batch: DataFrame, ledger: FileTable, tag: str) -> None:
     """Append per-partition counts of the distinct messages a batch consumed."""
     ledger.write(batch.groupBy("partition").agg(F.count(F.lit(1)).alias("messages")), tag)
@@ -218,18 +224,23 @@ def sink_copies(spark: SparkSession, sinks: Sinks) -> DataFrame:
 
 
 def fan_out_processed_articles(
-    spark: SparkSession, root: str, between_sinks: Callable[[], None] | None = None, folder: str | None = None
+    spark: SparkSession,
+    root: str,
+    between_sinks: Callable[[], None] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Stream processed rows to the topic and then the store; report each row's copies per sink.
 
     If the job fails between the two sinks, rerunning it resumes from the
-    checkpoint and the replayed batch replaces its own output.
+    checkpoint and the replayed batch replaces its own output. The backlog is read in up to
+    ``BACKLOG_BATCHES`` batches, however many files it has: a failure repeats only one of them, and
+    their fixed cost does not grow with the topic.
     """
     folder = folder or run_folder(spark, "fan_out")
     sinks = file_sinks(folder)
-    start_processing(
-        spark, feed_stream(spark, root, 1), sinks, f"{folder}/checkpoint", "fan_out", between_sinks=between_sinks
-    ).awaitTermination()
+    files = len(feed_stream_files(spark, root))
+    stream = feed_stream(spark, root, max(1, -(-files // BACKLOG_BATCHES)))
+    start_processing(spark, stream, sinks, f"{folder}/checkpoint", "fan_out", between_sinks=between_sinks).awaitTermination()
     return sink_copies(spark, sinks)
 
 

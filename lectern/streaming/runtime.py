@@ -6,8 +6,9 @@ import json
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from lectern.operators.messages import MESSAGE_ID
 from lectern.session import configure
@@ -34,6 +35,15 @@ def read_table_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
         reader = reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
+    return _load(spark, reader, root, name)
+
+
+def read_stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """What ``read_table_stream`` finds in ``root`` at this moment, as a batch frame."""
+    return _load(spark, spark.read.schema(schema), root, name)
+
+
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, root: str, name: str) -> DataFrame:
     folder = f"{root.rstrip('/')}/{name}.parquet"
     if is_folder(spark, folder):
         return reader.parquet(folder)

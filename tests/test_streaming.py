@@ -89,6 +89,17 @@ def test_crash_between_sinks_leaves_each_row_once(spark, stream_root, tmp_path,
     assert per_sink["topic"] == per_sink["store"] == sum(batch_result.values())
 
 
+def test_fan_out_takes_few_batches_however_many_files(spark, data_dir, tmp_path, batch_result):
+    root = tmp_path / "feed"
+    root.mkdir()
+    split_feed(f"{data_dir}/sf0.01", root, parts=9)
+    batches = []
+    copies = jobs.fan_out_processed_articles(spark, str(root), lambda: batches.append(1), str(tmp_path / "out")).collect()
+    assert 1 < len(batches) <= jobs.BACKLOG_BATCHES
+    assert {r.copies for r in copies} == {1}
+    assert len(copies) == 2 * sum(batch_result.values())
+
+
 class FlakyStore(FileStore):
     """A store (made up for the test) that refuses every other batch."""
 
